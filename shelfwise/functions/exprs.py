@@ -94,3 +94,8 @@ def fmt_2(c: str | Column) -> Column:
 
 def empty_skus() -> Column:
     return F.array().cast("array<string>")
+
+
+def in_range(c: Column, params) -> Column:
+    """Times in the analysis period [as_of - days_back, as_of]; null is outside."""
+    return c.between(ts_lit(params.period_start), ts_lit(params.as_of))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.exprs import dec_lit, fmt_money, fmt_pct, money, money_times_count, ratio
+from shelfwise.functions.exprs import dec_lit, fmt_money, money, money_times_count, ratio
 from shelfwise.functions.ranks import exact_quantiles, value_ranks, with_positions
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
@@ -13,7 +13,9 @@ from shelfwise.schemas import MONEY
 ZERO = F.lit(0).cast(MONEY)
 
 
-def contribution_margin(rollup: DataFrame, inventory: DataFrame, products: DataFrame, params: Params) -> DataFrame:
+def contribution_margin(
+    rollup: DataFrame, inventory: DataFrame, products: DataFrame, params: Params, keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Per sold SKU: revenue minus fees, shipping, cost of goods and lost returns.
 
     Aggregates first, then joins the per-SKU dimensions, so the joins see
@@ -31,6 +33,7 @@ def contribution_margin(rollup: DataFrame, inventory: DataFrame, products: DataF
     m = m.withColumn("total_costs", money(F.col("fees") + F.col("shipping_cost") + F.col("cogs") + F.col("return_cost")))
     m = m.withColumn("contribution_margin", money(F.col("revenue") - F.col("total_costs")))
     return m.select(
+        *keys,
         "sku",
         "product_name",
         "category",
@@ -195,5 +198,27 @@ def category_margin_rollup(margins: DataFrame) -> DataFrame:
     )
 
 
-def margin_pct_text(c: str) -> F.Column:
-    return fmt_pct(c)
+def multi_period_margin(
+    sales: DataFrame, inventory: DataFrame, products: DataFrame, params: Params, periods=(30, 90, 365)
+) -> DataFrame:
+    """Contribution margin per SKU for several look-back periods, in one pass.
+
+    Each line is tagged with every period that contains it (at most
+    ``len(periods)`` copies) and one ``groupBy(days_back, sku)`` rolls all
+    periods up together, instead of scanning the sales once per period.
+    """
+    from datetime import timedelta
+
+    from shelfwise.functions.exprs import ts_lit
+    from shelfwise.operators.rollup import sku_sales_rollup
+
+    longest = params.as_of - timedelta(days=max(periods))
+    starts = F.array(
+        *[F.struct(F.lit(d).alias("d"), ts_lit(params.as_of - timedelta(days=d)).alias("start")) for d in periods]
+    )
+    lines = sales.where(F.col("date").between(ts_lit(longest), ts_lit(params.as_of)))
+    tagged = lines.select("*", F.explode(starts).alias("_p")).where(F.col("date") >= F.col("_p.start"))
+    tagged = tagged.withColumn("days_back", F.col("_p.d").cast("int")).drop("_p")
+    rollup = sku_sales_rollup(tagged, keys=("days_back",))
+    cm = contribution_margin(rollup, inventory, products, params, keys=("days_back",))
+    return cm.select("days_back", "sku", "revenue", "units", "contribution_margin", "contribution_margin_pct")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwise.schemas import MONEY
 
 
-def sku_sales_rollup(sales: DataFrame) -> DataFrame:
+def sku_sales_rollup(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per non-null SKU: sums of revenue, units, fees, shipping and returns,
     mean line revenue, line count and first and last sale time.
 
@@ -17,7 +17,7 @@ def sku_sales_rollup(sales: DataFrame) -> DataFrame:
     """
     return (
         sales.where(F.col("sku").isNotNull())
-        .groupBy("sku")
+        .groupBy(*keys, "sku")
         .agg(
             F.sum("revenue").cast(MONEY).alias("revenue"),
             F.sum("units").cast("bigint").alias("units"),
