@@ -11,7 +11,8 @@ from shelfwise.functions.ranks import with_positions
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def view_sessions(views: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def bundle_potential(opportunities: DataFrame, params: Params) -> DataFrame:
 
 def bundle_summary(potential: DataFrame, params: Params) -> DataFrame:
     return potential.agg(
-        F.coalesce(F.sum("potential_revenue"), ZERO).cast(MONEY).alias("total_potential_revenue"),
+        F.coalesce(F.sum("potential_revenue"), _zero()).cast(MONEY).alias("total_potential_revenue"),
         (F.coalesce(F.sum("co_views"), F.lit(0)) * F.lit(float(params.bundle_conversion))).cast("double").alias(
             "estimated_bundle_conversions"
         ),

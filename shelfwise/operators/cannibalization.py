@@ -11,7 +11,8 @@ from shelfwise.functions.ranks import with_positions
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def buyer_sets(purchases: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def cannibalization_pairs(overlap: DataFrame, rollup: DataFrame, params: Params)
     m = flagged.join(_side(rollup, 1, ["revenue", "units"]), "sku1", "left").join(
         _side(rollup, 2, ["revenue", "units"]), "sku2", "left"
     )
-    r1 = F.coalesce("revenue1", ZERO)
-    r2 = F.coalesce("revenue2", ZERO)
+    r1 = F.coalesce("revenue1", _zero())
+    r2 = F.coalesce("revenue2", _zero())
     m = m.select(
         "sku1",
         "sku2",
@@ -83,7 +84,7 @@ def cannibalization_pairs(overlap: DataFrame, rollup: DataFrame, params: Params)
 def cannibalization_impact(pairs: DataFrame, purchases: DataFrame, params: Params) -> DataFrame:
     """One row: revenue at risk, mean overlap, savings and the number of pairs analyzed."""
     risk = pairs.agg(
-        F.coalesce(F.sum("revenue_at_risk"), ZERO).cast(MONEY).alias("total_revenue_at_risk"),
+        F.coalesce(F.sum("revenue_at_risk"), _zero()).cast(MONEY).alias("total_revenue_at_risk"),
         F.coalesce(F.avg("overlap_pct"), F.lit(0.0)).alias("average_overlap"),
         F.count(F.lit(1)).alias("cannibalization_pairs_count"),
     )

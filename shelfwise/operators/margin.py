@@ -10,7 +10,8 @@ from shelfwise.functions.ranks import exact_quantiles, value_ranks, with_positio
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def contribution_margin(
@@ -25,7 +26,7 @@ def contribution_margin(
     m = (
         rollup.join(inventory.select("sku", "cost_per_unit"), "sku", "left")
         .join(products.select("sku", "product_name", "category", "price"), "sku", "left")
-        .withColumn("cost_per_unit", F.coalesce("cost_per_unit", ZERO))
+        .withColumn("cost_per_unit", F.coalesce("cost_per_unit", _zero()))
     )
     cogs = money_times_count("cost_per_unit", "units")
     return_cost = money(F.col("returns") * dec_lit(params.return_loss))
@@ -104,7 +105,7 @@ def profit_concentration(margins: DataFrame, top: int = 30) -> DataFrame:
         .agg(F.sum("contribution_margin").cast(MONEY).alias("top_margin"))
     )
     totals = margins.agg(
-        F.coalesce(F.sum("contribution_margin"), ZERO).cast(MONEY).alias("total_margin"),
+        F.coalesce(F.sum("contribution_margin"), _zero()).cast(MONEY).alias("total_margin"),
         F.count(F.lit(1)).alias("n"),
     )
     return (
@@ -135,8 +136,8 @@ def margin_summary(margins: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_skus"),
         F.count_if(cm > 0).alias("profitable_skus"),
         F.count_if(cm < 0).alias("losing_skus"),
-        F.coalesce(F.sum(cm), ZERO).cast(MONEY).alias("total_profit"),
-        F.coalesce(F.sum(F.when(cm < 0, cm)), ZERO).cast(MONEY).alias("total_losses"),
+        F.coalesce(F.sum(cm), _zero()).cast(MONEY).alias("total_profit"),
+        F.coalesce(F.sum(F.when(cm < 0, cm)), _zero()).cast(MONEY).alias("total_losses"),
     )
 
 

@@ -10,7 +10,8 @@ from shelfwise.functions.ranks import top_n, value_ranks
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def sku_metrics(rollup: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,12 +26,12 @@ def sku_metrics(rollup: DataFrame, inventory: DataFrame, products: DataFrame) ->
     stock = inventory.select("sku", "quantity_on_hand", "cost_per_unit")
     dims = products.select("sku", "product_name", "category", "launch_date")
     m = sold.join(stock, "sku", "full").join(dims, "sku", "left")
-    revenue = F.coalesce("revenue", ZERO)
+    revenue = F.coalesce("revenue", _zero())
     units = F.coalesce("units", F.lit(0).cast("bigint"))
-    fees = F.coalesce("fees", ZERO)
-    shipping = F.coalesce("shipping_cost", ZERO)
+    fees = F.coalesce("fees", _zero())
+    shipping = F.coalesce("shipping_cost", _zero())
     qty = F.coalesce("quantity_on_hand", F.lit(0).cast("bigint"))
-    cost = F.coalesce("cost_per_unit", ZERO)
+    cost = F.coalesce("cost_per_unit", _zero())
     profit = money(revenue - fees - shipping)
     return m.select(
         "sku",

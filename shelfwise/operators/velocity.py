@@ -10,7 +10,8 @@ from shelfwise.functions.ranks import with_positions
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 INF = float("inf")
 
 
@@ -47,7 +48,7 @@ def sales_velocity(
         "revenue",
         units.alias("units"),
         qty.alias("quantity_on_hand"),
-        F.coalesce("cost_per_unit", ZERO).alias("cost_per_unit"),
+        F.coalesce("cost_per_unit", _zero()).alias("cost_per_unit"),
         "span_days",
         (units.cast("double") / days).alias("units_per_day"),
         (F.col("revenue").cast("double") / days).alias("revenue_per_day"),
@@ -92,7 +93,7 @@ def slow_inventory_summary(supply: DataFrame, slow: DataFrame, params: Params) -
     analyzed = supply.agg(F.count(F.lit(1)).alias("total_skus_analyzed"))
     flagged = slow.agg(
         F.count(F.lit(1)).alias("slow_movers_count"),
-        F.coalesce(F.sum("inventory_value"), ZERO).cast(MONEY).alias("total_slow_inventory_value"),
+        F.coalesce(F.sum("inventory_value"), _zero()).cast(MONEY).alias("total_slow_inventory_value"),
     )
     return analyzed.crossJoin(flagged).withColumn("threshold_days", F.lit(params.slow_days).cast("int"))
 
@@ -100,7 +101,7 @@ def slow_inventory_summary(supply: DataFrame, slow: DataFrame, params: Params) -
 def markdown_actions(slow: DataFrame, params: Params) -> DataFrame:
     """Urgency headlines, then one action for each of the ten slowest SKUs."""
     by_urgency = slow.groupBy("urgency").agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("inventory_value"), ZERO).alias("value")
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("inventory_value"), _zero()).alias("value")
     )
     urgent = by_urgency.where(F.col("urgency") == "critical").select(
         F.lit(1).alias("order"),

@@ -20,6 +20,12 @@ from shelfwise.sources.flat import Inputs
 
 STAMP = ("source", "as_of", "days_back")
 
+# Text formats keep full microsecond precision of times.
+EXPORT_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def run_folder(out_dir: str, params: Params) -> str:
     return (
@@ -85,8 +91,8 @@ def result_export(analysis: Analysis, out_dir: str, fmt: str = "json") -> DataFr
     for name in RESULT_TABLES:
         table = analysis[name]
         path = f"{out_dir.rstrip('/')}/{name}"
-        table.write.mode("overwrite").format(fmt).save(path)
-        back = spark.read.schema(table.schema).format(fmt).load(path)
+        table.write.mode("overwrite").format(fmt).options(**EXPORT_OPTIONS).save(path)
+        back = spark.read.schema(table.schema).format(fmt).options(**EXPORT_OPTIONS).load(path)
         same_schema = [(f.name, f.dataType) for f in back.schema.fields] == [
             (f.name, f.dataType) for f in table.schema.fields
         ]
