@@ -31,7 +31,6 @@ RESULT_TABLES = (
     "discontinuation_actions",
     "contribution_margin",
     "margin_ranking",
-    "money_losers",
     "margin_insights",
     "margin_summary",
     "sales_velocity",
@@ -43,7 +42,6 @@ RESULT_TABLES = (
     "cannibalization_pairs",
     "cannibalization_impact",
     "cannibalization_actions",
-    "new_products",
     "launch_benchmarks",
     "launch_scores",
     "launch_underperformers",
@@ -51,7 +49,6 @@ RESULT_TABLES = (
     "launch_actions",
     "coview_affinity",
     "bundle_opportunities",
-    "bundle_potential",
     "bundle_summary",
     "bundle_actions",
     "consolidated_recommendations",
@@ -76,7 +73,6 @@ SHARED = frozenset({
     "launch_window_sales",
     "launch_scores",
     "launch_underperformers",
-    "view_sessions",
     "coview_affinity",
     "bundle_opportunities",
     "bundle_potential",

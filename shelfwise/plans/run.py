@@ -52,8 +52,9 @@ def write_run(inputs: Inputs, params: Params, out_dir: str | None = None) -> tup
         if name not in RESULT_TABLES:
             return checkpoint_shared(name, df)
         path = f"{folder}/{name}"
-        _stamp(df, params).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).drop(*STAMP)
+        stamped = _stamp(df, params)
+        stamped.write.mode("overwrite").parquet(path)
+        return spark.read.schema(stamped.schema).parquet(path).drop(*STAMP)
 
     analysis = analyze(inputs, params, keep)
     for name in RESULT_TABLES:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,10 +23,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the checkpoint folder and continue from the stored copy.
+    """Write ``df`` once as a Parquet table in the shared folder and continue from it.
 
     Later plans start from the stored rows, so a lost executor re-reads
-    them instead of recomputing the upstream stages, and query plans stay
-    small however many analyses build on the table.
+    them instead of recomputing the upstream stages, query plans stay small
+    however many analyses build on the table, and scans of it get column
+    pruning and real size statistics.  (A plain ``checkpoint()`` would run
+    the plan twice: once to count and once to save.)
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/shelfwise-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -97,8 +97,14 @@ def normalize_table(df: DataFrame, kind: str) -> DataFrame:
 
 
 def read_flat(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Read one flat input of ``folder`` and normalize it."""
-    return normalize_table(spark.read.parquet(f"{folder}/{FLAT_TABLES[kind]}.parquet"), kind)
+    """Read one flat Parquet input of ``folder`` with its declared schema and normalize it.
+
+    The declared schema is given to the reader, so no file footers are read
+    to infer one, narrower stored decimals are widened exactly, and an
+    absent optional column (``session_id``) reads as null.
+    """
+    path = f"{folder}/{FLAT_TABLES[kind]}.parquet"
+    return normalize_table(spark.read.schema(SCHEMAS[kind]).parquet(path), kind)
 
 
 def in_period(c: str | Column, params: Params) -> Column:
