@@ -191,6 +191,10 @@ def period_scan(spark: SparkSession, folder: str, params: Params) -> Inputs:
 
 CSV_SALES_TEXT = StructType([type(f)(f.name, StringType()) for f in SALES.fields])
 
+# Read a quoted empty field as this marker, so it stays distinct from an
+# unquoted empty field (null) and can be turned back into ''.
+_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
+
 
 def csv_source(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV export of sales lines as text and normalize it.
@@ -202,6 +206,7 @@ def csv_source(spark: SparkSession, path: str) -> DataFrame:
         raw = (
             spark.read.option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("emptyValue", _QUOTED_EMPTY)
             .schema(CSV_SALES_TEXT)
             .csv(path)
         )
@@ -209,4 +214,7 @@ def csv_source(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         raw = spark.createDataFrame([], CSV_SALES_TEXT)
-    return normalize_table(raw, "sales")
+    text = raw.select(
+        *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+    )
+    return normalize_table(text, "sales")
