@@ -207,6 +207,8 @@ def csv_source(spark: SparkSession, path: str) -> DataFrame:
             spark.read.option("header", True)
             .option("mode", "PERMISSIVE")
             .option("emptyValue", _QUOTED_EMPTY)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .schema(CSV_SALES_TEXT)
             .csv(path)
         )
