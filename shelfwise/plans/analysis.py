@@ -31,6 +31,7 @@ RESULT_TABLES = (
     "discontinuation_actions",
     "contribution_margin",
     "margin_ranking",
+    "money_losers",
     "margin_insights",
     "margin_summary",
     "sales_velocity",
@@ -42,6 +43,7 @@ RESULT_TABLES = (
     "cannibalization_pairs",
     "cannibalization_impact",
     "cannibalization_actions",
+    "new_products",
     "launch_benchmarks",
     "launch_scores",
     "launch_underperformers",
@@ -49,6 +51,7 @@ RESULT_TABLES = (
     "launch_actions",
     "coview_affinity",
     "bundle_opportunities",
+    "bundle_potential",
     "bundle_summary",
     "bundle_actions",
     "consolidated_recommendations",
@@ -64,18 +67,15 @@ SHARED = frozenset({
     "zombie_skus",
     "contribution_margin",
     "margin_ranking",
-    "money_losers",
     "days_of_supply",
     "slow_movers",
     "customer_overlap",
     "cannibalization_pairs",
-    "new_products",
     "launch_window_sales",
     "launch_scores",
     "launch_underperformers",
     "coview_affinity",
     "bundle_opportunities",
-    "bundle_potential",
     "consolidated_recommendations",
     "traffic_light",
 })
