@@ -58,37 +58,46 @@ def _bucket_offsets(counts: DataFrame, by: Sequence[str], count_col: str) -> Dat
     )
 
 
-def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct non-null (by..., value) with its rank statistics.
-
-    Columns: ``by...``, ``value``, ``t`` (rows with this value), ``below``
-    (rows of the group with a smaller value) and ``n`` (non-null rows of the
-    group).  The mean 1-based rank of the value is ``below + (t + 1) / 2``.
+def with_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Attach rank statistics of ``value`` within each ``by`` group to every row.
+
+    Adds ``t`` (rows of the group with this row's value), ``below`` (rows
+    with a smaller value) and ``n`` (non-null rows of the group); all three
+    are null where the value is null.  The mean 1-based rank of the value is
+    ``below + (t + 1) / 2``.  One window pass over (group, bucket) plus a
+    per-bucket count that is combined map-side and broadcast.
     """
     by = list(by)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("t"))
-        .withColumn("_b", order_bucket(F.col(value)))
-    )
-    offsets = _bucket_offsets(counts, by, "t")
-    inside = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_in", F.coalesce(F.sum("t").over(inside), F.lit(0)))
-    return counts.join(F.broadcast(offsets), [*by, "_b"]).select(
-        *by, value, "t", (F.col("_off") + F.col("_in")).alias("below"), F.col("_n").alias("n")
+    v = F.col(value)
+    marked = df.withColumn("_b", order_bucket(v))
+    counts = marked.groupBy(*by, "_b").agg(F.count(v).alias("_c"))
+    offsets = _bucket_offsets(counts, by, "_c")
+    inside = Window.partitionBy(*by, "_b").orderBy(v)
+    ties = Window.partitionBy(*by, "_b", value)
+    ranked = (
+        marked.withColumn("_in", F.rank().over(inside) - 1)
+        .withColumn("_t", F.count(F.lit(1)).over(ties))
+        .join(F.broadcast(offsets), [*by, "_b"])
     )
+    known = v.isNotNull()
+    return ranked.withColumns(
+        {
+            "t": F.when(known, F.col("_t")),
+            "below": F.when(known, F.col("_off") + F.col("_in")),
+            "n": F.when(known, F.col("_n")),
+        }
+    ).drop("_b", "_in", "_t", "_off", "_n")
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per (group, p).
 
     The p quantile of m sorted values v is v[k] + (p(m-1) - k)(v[k+1] - v[k])
-    with k = floor(p(m-1)).  Order statistics are read off ``value_ranks``, so
+    with k = floor(p(m-1)).  Order statistics are read off ``with_ranks``, so
     no task ever holds a whole group.  Columns: ``by...``, ``p``, ``q``.
     """
     by = list(by)
-    ranks = value_ranks(df, value, by)
+    ranks = with_ranks(df.select(*by, value), value, by).where(F.col(value).isNotNull())
     p = F.explode(F.array(*[F.lit(float(x)) for x in probs])).alias("p")
     r = ranks.select("*", p)
     pos = F.col("p") * (F.col("n") - 1)

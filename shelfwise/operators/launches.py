@@ -50,22 +50,28 @@ def launch_window_sales(sales: DataFrame, products: DataFrame, params: Params) -
     )
 
 
-def _pivot_quantiles(q: DataFrame, measure: str) -> list:
-    return [
-        F.max(F.when(F.col("p") == p, F.col(f"{measure}_q"))).alias(f"{measure}_p{int(round(p * 100))}")
-        for p in PERCENTILES
-    ]
-
-
 def launch_benchmarks(window_sales: DataFrame, params: Params) -> DataFrame:
     """Per window: exact 50th, 75th and 90th percentiles of launch revenue and units.
 
     Always one row per configured window; null figures when it has no sales.
     """
-    rev = exact_quantiles(window_sales, "revenue", PERCENTILES, ["window"]).withColumnRenamed("q", "revenue_q")
-    units = exact_quantiles(window_sales, "units", PERCENTILES, ["window"]).withColumnRenamed("q", "units_q")
-    both = rev.join(units, ["window", "p"], "full")
-    wide = both.groupBy("window").agg(*_pivot_quantiles(both, "revenue"), *_pivot_quantiles(both, "units"))
+    long = window_sales.select(
+        "window",
+        F.explode(
+            F.array(
+                F.struct(F.lit("revenue").alias("measure"), F.col("revenue").cast("double").alias("value")),
+                F.struct(F.lit("units").alias("measure"), F.col("units").cast("double").alias("value")),
+            )
+        ).alias("m"),
+    ).select("window", "m.measure", "m.value")
+    q = exact_quantiles(long, "value", PERCENTILES, ["window", "measure"])
+    wide = q.groupBy("window").agg(
+        *[
+            F.max(F.when((F.col("measure") == m) & (F.col("p") == p), F.col("q"))).alias(f"{m}_p{int(round(p * 100))}")
+            for m in ("revenue", "units")
+            for p in PERCENTILES
+        ]
+    )
     spark = window_sales.sparkSession
     all_windows = spark.createDataFrame([(int(w),) for w in sorted(params.launch_windows)], "window int")
     return all_windows.join(wide, "window", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import dec_lit, fmt_money, money, money_times_count, ratio
-from shelfwise.functions.ranks import exact_quantiles, value_ranks, with_positions
+from shelfwise.functions.ranks import exact_quantiles, with_positions, with_ranks
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
 
@@ -56,15 +56,13 @@ def contribution_margin(
 
 def margin_ranking(margins: DataFrame) -> DataFrame:
     """Rank by margin (1 = largest, ties by SKU), mean-rank percentile and a margin tier."""
-    ranks = value_ranks(margins, "contribution_margin")
     pct = (F.col("below") + (F.col("t") + 1) / 2) / F.col("n")
-    larger = F.col("n") - F.col("below") - F.col("t")
-    tie_order = Window.partitionBy("contribution_margin").orderBy("sku")
-    ranked = (
-        margins.join(ranks, "contribution_margin")
-        .withColumn("rank", (larger + F.row_number().over(tie_order)).cast("int"))
-        .withColumn("profit_percentile", pct.cast("double"))
-    )
+    ranked = with_positions(
+        with_ranks(margins, "contribution_margin"),
+        [F.col("contribution_margin").desc(), F.col("sku").asc()],
+        -F.col("contribution_margin"),
+        name="rank",
+    ).withColumn("profit_percentile", pct.cast("double"))
     tier = (
         F.when(F.col("contribution_margin") < 0, "money_loser")
         .when(F.col("profit_percentile") >= 0.8, "top_performer")

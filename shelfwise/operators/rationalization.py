@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import dec_lit, empty_skus, fmt_money, money, money_times_count, ratio
-from shelfwise.functions.ranks import top_n, value_ranks
+from shelfwise.functions.ranks import top_n, with_ranks
 from shelfwise.params import Params
 from shelfwise.schemas import MONEY
 
@@ -75,12 +75,12 @@ def _score_parts(metrics: DataFrame, params: Params) -> DataFrame:
             )
         ).alias("mv"),
     ).select("sku", "mv.measure", "mv.value")
-    ranks = value_ranks(long, "value", ["measure"])
+    ranks = with_ranks(long, "value", ["measure"])
     smaller = F.col("below")
     if params.literal_scoring:
         smaller = F.col("n") - F.col("below") - F.col("t")
     doubled = (2 * smaller + F.col("t") + 1).cast("decimal(38,0)")
-    ranked = long.join(ranks, ["measure", "value"]).select("sku", "measure", doubled.alias("r2"), "n")
+    ranked = ranks.select("sku", "measure", doubled.alias("r2"), "n")
     weights = dict(zip(_MEASURES, params.score_weights))
     wide = ranked.groupBy("sku").agg(
         *[F.max(F.when(F.col("measure") == m, F.col("r2"))).alias(f"{m}_r2") for m in _MEASURES],
@@ -108,16 +108,15 @@ def zombie_skus(metrics: DataFrame, params: Params, scores: DataFrame | None = N
 
     The cutoff is the active score at zero-based index floor(p (m - 1)) of the
     ascending order; every active SKU scoring at or below it is a candidate,
-    ties included.  That is the same as "fewer than index + 1 active SKUs
-    score strictly lower", which the rank helper answers without a global
-    sort.
+    ties included.  That is the same as "at most index active SKUs score
+    strictly lower", which the rank helper answers row by row without a
+    global sort.
     """
     parts = scores if scores is not None else _score_parts(metrics, params)
     active = metrics.where((F.col("revenue") > 0) | (F.col("quantity_on_hand") > 0)).join(parts, "sku")
-    ranks = value_ranks(active, "score_key")
+    ranked = with_ranks(active, "score_key")
     cutoff_index = F.floor((F.col("n") - 1) * params.zombie_percentile / 100).cast("long")
-    flagged = ranks.where(F.col("below") <= cutoff_index).select("score_key")
-    return active.join(flagged, "score_key").select(
+    return ranked.where(F.col("below") <= cutoff_index).select(
         "sku",
         "product_name",
         "revenue",

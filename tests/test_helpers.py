@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.graph import connected_components
 from shelfwise.functions.pairs import pair_counts
-from shelfwise.functions.ranks import exact_quantiles, value_ranks, with_positions
+from shelfwise.functions.ranks import exact_quantiles, with_positions, with_ranks
 
 
 @pytest.fixture(scope="module")
@@ -21,13 +21,15 @@ def values():
     return rows
 
 
-def test_value_ranks_match_brute_force(spark, values):
-    df = spark.createDataFrame(values, "g string, v double")
-    got = {(r.g, r.v): (r.t, r.below, r.n) for r in value_ranks(df, "v", ["g"]).collect()}
-    for g in "ab":
-        vs = [v for gg, v in values if gg == g and v is not None]
-        for v in set(vs):
-            assert got[(g, v)] == (vs.count(v), sum(1 for x in vs if x < v), len(vs))
+def test_ranks_match_brute_force(spark, values):
+    rows = [(i, g, v) for i, (g, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "id int, g string, v double")
+    got = {r.id: (r.t, r.below, r.n) for r in with_ranks(df, "v", ["g"]).collect()}
+    assert len(got) == len(rows)
+    for i, g, v in rows:
+        vs = [x for _, gg, x in rows if gg == g and x is not None]
+        want = (None, None, None) if v is None else (vs.count(v), sum(1 for x in vs if x < v), len(vs))
+        assert got[i] == want
 
 
 def test_exact_quantiles_match_numpy(spark, values):
