@@ -242,12 +242,21 @@ def storefront_inputs(spark: SparkSession, folder: str, params: Params) -> flat.
 
 # Whole runs --------------------------------------------------------------------
 
+def _runs_dir(spark: SparkSession, folder: str) -> str:
+    """Run folders of one input folder, under the shared folder of the session."""
+    import hashlib
+
+    from shelfwise.session import shared_dir
+
+    return f"{shared_dir(spark)}/assortment_runs/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+
+
 def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run every analysis over the flat tables, write each result table, return the manifest."""
     from shelfwise.plans import run
 
     p = run_params(spark)
-    return run.full_analysis(flat.period_scan(spark, folder, p), p)
+    return run.full_analysis(flat.period_scan(spark, folder, p), p, _runs_dir(spark, folder))
 
 
 def storefront_analysis(spark: SparkSession, folder: str, platform: str | None = None) -> DataFrame:
@@ -256,7 +265,7 @@ def storefront_analysis(spark: SparkSession, folder: str, platform: str | None =
 
     name = platform or spark.conf.get("spark.shelfwise.platform", "shopify")
     p = run_params(spark, source=flat.check_source(name))
-    return run.full_analysis(storefront_inputs(spark, folder, p), p)
+    return run.full_analysis(storefront_inputs(spark, folder, p), p, _runs_dir(spark, folder))
 
 
 def result_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,9 +274,8 @@ def result_export(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.session import shared_dir
 
     p = run_params(spark)
-    analysis, run_dir = run.write_run(flat.period_scan(spark, folder, p), p)
-    export_dir = run_dir.replace("/assortment_runs/", "/assortment_exports/", 1)
-    return run.result_export(analysis, export_dir)
+    analysis, run_dir = run.write_run(flat.period_scan(spark, folder, p), p, _runs_dir(spark, folder))
+    return run.result_export(analysis, f"{run_dir}/export")
 
 
 # Landed orders and streams -------------------------------------------------------

@@ -59,56 +59,157 @@ RESULT_TABLES = (
     "sku_recommendations",
 )
 
-# Tables that several later tables read: their lineage is cut once they exist.
-SHARED = frozenset({
-    "sku_sales_rollup",
-    "sku_metrics",
-    "score_parts",
-    "zombie_skus",
-    "contribution_margin",
-    "margin_ranking",
-    "days_of_supply",
-    "slow_movers",
-    "customer_overlap",
-    "cannibalization_pairs",
-    "launch_window_sales",
-    "launch_scores",
-    "launch_underperformers",
-    "coview_affinity",
-    "bundle_opportunities",
-    "consolidated_recommendations",
-    "traffic_light",
-})
+# What each table is built from (tables only; the five inputs are implied).
+DEPS: dict[str, tuple[str, ...]] = {
+    "sku_sales_rollup": (),
+    "sku_metrics": ("sku_sales_rollup",),
+    "score_parts": ("sku_metrics",),
+    "sku_composite_score": ("score_parts",),
+    "zombie_skus": ("sku_metrics", "score_parts"),
+    "zombie_reasons": ("zombie_skus",),
+    "discontinuation_impact": ("zombie_skus",),
+    "discontinuation_actions": ("zombie_skus", "zombie_reasons", "discontinuation_impact"),
+    "contribution_margin": ("sku_sales_rollup",),
+    "margin_ranking": ("contribution_margin",),
+    "money_losers": ("margin_ranking",),
+    "profit_concentration": ("contribution_margin",),
+    "low_margin_bestsellers": ("contribution_margin",),
+    "margin_insights": ("profit_concentration", "money_losers", "low_margin_bestsellers"),
+    "margin_summary": ("contribution_margin",),
+    "category_margin_rollup": ("contribution_margin",),
+    "sales_velocity": ("sku_sales_rollup",),
+    "days_of_supply": ("sales_velocity",),
+    "slow_movers": ("days_of_supply",),
+    "slow_inventory_summary": ("days_of_supply", "slow_movers"),
+    "markdown_actions": ("slow_movers",),
+    "customer_overlap": (),
+    "cannibalization_pairs": ("customer_overlap", "sku_sales_rollup"),
+    "cannibalization_impact": ("cannibalization_pairs",),
+    "cannibalization_actions": ("cannibalization_pairs", "cannibalization_impact"),
+    "new_products": (),
+    "launch_window_sales": (),
+    "launch_benchmarks": ("launch_window_sales",),
+    "launch_scores": ("new_products", "launch_window_sales", "launch_benchmarks"),
+    "launch_underperformers": ("launch_scores",),
+    "launch_summary": ("launch_scores", "launch_underperformers"),
+    "launch_actions": ("launch_scores", "launch_underperformers"),
+    "view_sessions": (),
+    "coview_affinity": ("view_sessions",),
+    "bundle_opportunities": ("coview_affinity", "sku_sales_rollup"),
+    "bundle_potential": ("bundle_opportunities",),
+    "bundle_summary": ("bundle_potential",),
+    "bundle_actions": ("bundle_potential", "bundle_summary", "bundle_opportunities"),
+    "consolidated_recommendations": (
+        "discontinuation_actions", "markdown_actions", "cannibalization_actions", "launch_actions", "bundle_actions",
+    ),
+    "traffic_light": (
+        "sku_sales_rollup", "new_products", "zombie_skus", "money_losers", "slow_movers", "launch_underperformers",
+    ),
+    "sku_recommendations": ("traffic_light", "consolidated_recommendations"),
+    "traffic_light_counts": ("traffic_light",),
+    "executive_summary": (
+        "discontinuation_impact", "margin_summary", "slow_inventory_summary", "cannibalization_impact",
+        "launch_summary", "bundle_summary",
+    ),
+    "executive_actions": ("consolidated_recommendations",),
+    "headline_kpis": ("discontinuation_impact", "margin_summary", "slow_inventory_summary", "bundle_summary"),
+    "assortment_review": ("sku_composite_score", "sku_metrics", "zombie_skus"),
+    "report_extracts": (
+        "margin_ranking", "slow_movers", "cannibalization_pairs", "bundle_opportunities",
+        "consolidated_recommendations", "launch_scores",
+    ),
+    "sku_scorecard": ("traffic_light", "sku_composite_score", "margin_ranking", "days_of_supply", "launch_scores"),
+}
+
+
+def consumers(targets) -> dict[str, int]:
+    """How many tables in the dependency closure of ``targets`` read each table."""
+    seen: set[str] = set()
+    stack = list(targets)
+    while stack:
+        t = stack.pop()
+        if t not in seen:
+            seen.add(t)
+            stack.extend(DEPS.get(t, ()))
+    counts: dict[str, int] = {t: 0 for t in seen}
+    for t in seen:
+        for d in set(DEPS.get(t, ())):
+            counts[d] += 1
+    return counts
+
 
 Keep = Callable[[str, DataFrame], DataFrame]
 
 
-def checkpoint_shared(name: str, df: DataFrame) -> DataFrame:
-    """Default policy: checkpoint the shared tables, keep the rest lazy."""
-    return cut_lineage(df) if name in SHARED else df
+class ShareAware:
+    """Default policy: write out a table only when several tables of the run read it.
+
+    A table read once stays part of its reader's lazy plan (Spark reuses
+    identical exchanges inside one query); a table read by two or more
+    tables is computed once, stored in the shared folder, and read back.
+    """
 
+    def __init__(self):
+        self.readers: dict[str, int] = {}
+        self.targets: set[str] = set()
+        self.stored: set[str] = set()
 
-_lazy = checkpoint_shared
+    def plan_for(self, targets) -> None:
+        self.targets |= set(targets)
+        self.readers = consumers(self.targets)
+
+    def shared(self, name: str) -> bool:
+        return self.readers.get(name, 0) >= 2
+
+    def __call__(self, name: str, df: DataFrame) -> DataFrame:
+        if self.shared(name):
+            self.stored.add(name)
+            return cut_lineage(df)
+        return df
+
+
+def checkpoint_shared(name: str, df: DataFrame) -> DataFrame:
+    """Write out any table that several tables of a full run read."""
+    return cut_lineage(df) if consumers(DEPS).get(name, 0) >= 2 else df
 
 
 class Analysis:
     """Lazily built result tables of one run; each is computed on first access."""
 
-    def __init__(self, inputs: Inputs, params: Params, keep: Keep = _lazy):
+    def __init__(self, inputs: Inputs, params: Params, keep: Keep | None = None):
         self.inputs = inputs
         self.params = params
-        self._keep = keep
+        self._keep = keep if keep is not None else ShareAware()
         self._tables: dict[str, DataFrame] = {}
+        self._depth = 0
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._depth == 0 and isinstance(self._keep, ShareAware):
+            self._replan([name])
         if name not in self._tables:
             build = getattr(self, f"_{name}", None)
             if build is None:
                 raise KeyError(name)
-            self._tables[name] = self._keep(name, build())
+            self._depth += 1
+            try:
+                df = build()
+            finally:
+                self._depth -= 1
+            self._tables[name] = self._keep(name, df)
         return self._tables[name]
 
+    def _replan(self, targets) -> None:
+        """Widen the share plan; tables built lazily that are now shared get stored."""
+        policy = self._keep
+        policy.plan_for(targets)
+        for built in list(self._tables):
+            if policy.shared(built) and built not in policy.stored:
+                policy.stored.add(built)
+                self._tables[built] = cut_lineage(self._tables[built])
+
     def tables(self, names=RESULT_TABLES) -> dict[str, DataFrame]:
+        if isinstance(self._keep, ShareAware):
+            self._replan(names)
         return {n: self[n] for n in names}
 
     # Shared rollup -------------------------------------------------------
@@ -314,6 +415,6 @@ class Analysis:
         )
 
 
-def analyze(inputs: Inputs, params: Params, keep: Keep = _lazy) -> Analysis:
+def analyze(inputs: Inputs, params: Params, keep: Keep | None = None) -> Analysis:
     """All result tables of one run over period-cut, per-SKU-reduced inputs."""
     return Analysis(inputs, params, keep)
