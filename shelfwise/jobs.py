@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.params import Params
 from shelfwise.plans.analysis import Analysis, analyze
-from shelfwise.sources.flat import flat_inputs, normalize_table, period_inputs, read_flat
+from shelfwise.sources.flat import flat_inputs, normalize_table, read_flat
 from shelfwise.sources import flat
 from shelfwise.operators import margin, quality
-from shelfwise.operators.rollup import sku_sales_rollup as _rollup
 
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
@@ -271,7 +270,6 @@ def storefront_analysis(spark: SparkSession, folder: str, platform: str | None =
 def result_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every result table of a run to JSON datasets and check the round trip."""
     from shelfwise.plans import run
-    from shelfwise.session import shared_dir
 
     p = run_params(spark)
     analysis, run_dir = run.write_run(flat.period_scan(spark, folder, p), p, _runs_dir(spark, folder))

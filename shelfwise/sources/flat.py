@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType, TimestampType
 from pyspark.errors import AnalysisException
 
-from shelfwise.functions.exprs import money, parse_instant_utc, to_utc_ntz, ts_lit
+from shelfwise.functions.exprs import parse_instant_utc, to_utc_ntz, ts_lit
 from shelfwise.params import Params
 from shelfwise.schemas import INVENTORY, MONEY, PRODUCTS, PURCHASES, SALES, VIEWS
 
