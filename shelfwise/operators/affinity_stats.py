@@ -12,13 +12,13 @@ def coview_chi_square(affinity: DataFrame, sessions: DataFrame) -> DataFrame:
     The 2x2 table of a pair counts sessions with both SKUs, with one only
     and with neither, out of all N distinct sessions.
     """
-    total = sessions.agg(F.count_distinct("session_id").alias("N"))
+    total = sessions.agg(F.count_distinct("session_id")).scalar()
     n = F.col("N").cast("double")
     n1, n2, a = (F.col(c).cast("double") for c in ("views_sku1", "views_sku2", "co_views"))
     b, c = n1 - a, n2 - a
     d = n - n1 - n2 + a
     denom = n1 * (n - n1) * n2 * (n - n2)
     chi = F.when(denom != 0, n * F.pow(a * d - b * c, 2) / denom)
-    return affinity.crossJoin(F.broadcast(total)).select(
+    return affinity.withColumn("N", total).select(
         "sku1", "sku2", F.col("N").alias("sessions_total"), chi.alias("chi_square"), (a * n / (n1 * n2)).alias("lift")
     )

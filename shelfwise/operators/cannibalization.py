@@ -88,8 +88,8 @@ def cannibalization_impact(pairs: DataFrame, purchases: DataFrame, params: Param
         F.coalesce(F.avg("overlap_pct"), F.lit(0.0)).alias("average_overlap"),
         F.count(F.lit(1)).alias("cannibalization_pairs_count"),
     )
-    skus = buyer_sets(purchases).select("sku").distinct().agg(F.count(F.lit(1)).alias("s"))
-    return risk.crossJoin(skus).select(
+    skus = buyer_sets(purchases).select("sku").distinct().agg(F.count(F.lit(1)))
+    return risk.withColumn("s", skus.scalar()).select(
         "total_revenue_at_risk",
         "average_overlap",
         money(F.col("total_revenue_at_risk") * dec_lit(params.consolidation_saving)).alias("potential_consolidation_savings"),

@@ -141,7 +141,8 @@ def launch_summary(scores: DataFrame, weak: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_products_count"),
         F.count_if(F.col("overall_score") >= 0.7).alias("winners_count"),
     )
-    return counts.crossJoin(weak.agg(F.count(F.lit(1)).alias("underperformers_count"))).select(
+    weak_count = weak.agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("underperformers_count", weak_count).select(
         "new_products_count", "underperformers_count", "winners_count"
     )
 

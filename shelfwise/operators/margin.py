@@ -95,19 +95,21 @@ def profit_concentration(margins: DataFrame, top: int = 30) -> DataFrame:
     """Share of the net total margin earned by the ``top`` largest margins.
 
     One row only when there are more than ``top`` SKUs.  The top set is a
-    bounded top-k (``TakeOrderedAndProject``); the total is a global sum.
+    bounded top-k (``TakeOrderedAndProject``) summed in a scalar subquery;
+    the total is a global sum.
     """
     top_sum = (
         margins.orderBy(F.col("contribution_margin").desc(), F.col("sku").asc())
         .limit(top)
-        .agg(F.sum("contribution_margin").cast(MONEY).alias("top_margin"))
+        .agg(F.sum("contribution_margin").cast(MONEY))
+        .scalar()
     )
     totals = margins.agg(
         F.coalesce(F.sum("contribution_margin"), _zero()).cast(MONEY).alias("total_margin"),
         F.count(F.lit(1)).alias("n"),
     )
     return (
-        top_sum.crossJoin(totals)
+        totals.withColumn("top_margin", top_sum)
         .where(F.col("n") > top)
         .select(
             "top_margin",
@@ -119,9 +121,9 @@ def profit_concentration(margins: DataFrame, top: int = 30) -> DataFrame:
 
 def low_margin_bestsellers(margins: DataFrame, quantile: float = 0.7, max_share: float = 0.1) -> DataFrame:
     """SKUs with revenue above the 70th percentile and a margin share under 10%."""
-    cutoff = exact_quantiles(margins, "revenue", [quantile]).select(F.col("q").alias("revenue_cutoff"))
+    cutoff = exact_quantiles(margins, "revenue", [quantile]).select("q").scalar()
     return (
-        margins.crossJoin(F.broadcast(cutoff))
+        margins.withColumn("revenue_cutoff", cutoff)
         .where((F.col("revenue").cast("double") > F.col("revenue_cutoff")) & (F.col("contribution_margin_pct") < max_share))
         .select("sku", "revenue", "contribution_margin", "contribution_margin_pct", "revenue_cutoff")
     )

@@ -26,7 +26,8 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
     repeated = (
         df.groupBy(*[F.col(f"`{f.name}`") for f in fields])
         .agg(F.count(F.lit(1)).alias("_c"))
-        .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("_rep"))
+        .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint"))
+        .scalar()
     )
     rows = [
         F.struct(
@@ -45,7 +46,7 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
             F.col("_rep").alias("repeated_rows"),
         )
     )
-    return one.crossJoin(repeated).select(
+    return one.withColumn("_rep", repeated).select(
         F.lit(table).alias("table_name"), F.col("_total").alias("total_rows"), F.explode(F.array(*rows)).alias("r")
     ).select("table_name", "r.column_name", "total_rows", "r.null_count", "r.blank_count", "r.repeated_rows")
 

@@ -121,25 +121,23 @@ def executive_summary(
     bundle_sum: DataFrame,
     params: Params,
 ) -> DataFrame:
-    """One row of headline figures of a run (all inputs are one-row tables)."""
+    """One row of headline figures of a run (all inputs are one-row tables, read as scalars)."""
+    def one(df: DataFrame, c: str):
+        return df.select(c).scalar()
+
     return (
         impact.select(
-            F.col("total_zombies").alias("zombie_products"), F.col("working_capital_freed").alias("capital_freed")
-        )
-        .crossJoin(margin_sum.select("profitable_skus", "losing_skus", "total_profit"))
-        .crossJoin(slow_sum.select(F.col("slow_movers_count").alias("slow_movers")))
-        .crossJoin(cannibal.select(F.col("cannibalization_pairs_count").alias("cannibalization_pairs")))
-        .crossJoin(
-            launch_sum.select(
-                F.col("new_products_count").alias("new_products"),
-                F.col("underperformers_count").alias("underperforming_new"),
-            )
-        )
-        .crossJoin(
-            bundle_sum.select(
-                F.col("opportunities_count").alias("bundle_opportunities"),
-                F.col("total_potential_revenue").alias("potential_bundle_revenue"),
-            )
+            F.col("total_zombies").alias("zombie_products"),
+            F.col("working_capital_freed").alias("capital_freed"),
+            one(margin_sum, "profitable_skus").alias("profitable_skus"),
+            one(margin_sum, "losing_skus").alias("losing_skus"),
+            one(margin_sum, "total_profit").alias("total_profit"),
+            one(slow_sum, "slow_movers_count").alias("slow_movers"),
+            one(cannibal, "cannibalization_pairs_count").alias("cannibalization_pairs"),
+            one(launch_sum, "new_products_count").alias("new_products"),
+            one(launch_sum, "underperformers_count").alias("underperforming_new"),
+            one(bundle_sum, "opportunities_count").alias("bundle_opportunities"),
+            one(bundle_sum, "total_potential_revenue").alias("potential_bundle_revenue"),
         )
         .select(
             F.lit(params.as_of.date()).alias("report_date"),

@@ -15,11 +15,14 @@ def _zero():
 INF = float("inf")
 
 
-def sales_span_days(sales: DataFrame) -> DataFrame:
-    """One row: whole days between the first and last sale of the period, at least 1."""
+def sales_span_days(sales: DataFrame) -> F.Column:
+    """Whole days between the first and last sale of the period, at least 1.
+
+    A scalar subquery: computed once and used as a constant by every row.
+    """
     return sales.agg(F.min("date").alias("a"), F.max("date").alias("b")).select(
-        F.greatest(F.coalesce(whole_days("b", "a"), F.lit(1)), F.lit(1)).cast("bigint").alias("span_days")
-    )
+        F.greatest(F.coalesce(whole_days("b", "a"), F.lit(1)), F.lit(1)).cast("bigint")
+    ).scalar()
 
 
 def sales_velocity(
@@ -27,7 +30,7 @@ def sales_velocity(
 ) -> DataFrame:
     """Units and revenue per day over the observed sales span, and stock turnover.
 
-    The span is one global figure (a one-row aggregate joined to every SKU).
+    The span is one global figure (a scalar subquery over the period's lines).
     SKUs without sales keep a null revenue.
     """
     span = sales_span_days(sales)
@@ -35,7 +38,7 @@ def sales_velocity(
         rollup.select("sku", "revenue", "units")
         .join(inventory.select("sku", "quantity_on_hand", "cost_per_unit"), "sku", "full")
         .join(products.select("sku", "product_name", "category", "price"), "sku", "left")
-        .crossJoin(F.broadcast(span))
+        .withColumn("span_days", span)
     )
     units = F.coalesce("units", F.lit(0).cast("bigint"))
     qty = F.coalesce("quantity_on_hand", F.lit(0).cast("bigint"))
@@ -90,12 +93,17 @@ def slow_movers(supply: DataFrame, params: Params) -> DataFrame:
 
 
 def slow_inventory_summary(supply: DataFrame, slow: DataFrame, params: Params) -> DataFrame:
-    analyzed = supply.agg(F.count(F.lit(1)).alias("total_skus_analyzed"))
+    analyzed = supply.agg(F.count(F.lit(1))).scalar()
     flagged = slow.agg(
         F.count(F.lit(1)).alias("slow_movers_count"),
         F.coalesce(F.sum("inventory_value"), _zero()).cast(MONEY).alias("total_slow_inventory_value"),
     )
-    return analyzed.crossJoin(flagged).withColumn("threshold_days", F.lit(params.slow_days).cast("int"))
+    return flagged.select(
+        analyzed.alias("total_skus_analyzed"),
+        "slow_movers_count",
+        "total_slow_inventory_value",
+        F.lit(params.slow_days).cast("int").alias("threshold_days"),
+    )
 
 
 def markdown_actions(slow: DataFrame, params: Params) -> DataFrame:
