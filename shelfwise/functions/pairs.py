@@ -29,10 +29,20 @@ def item_counts(members: DataFrame, item: str, name: str) -> DataFrame:
     return members.groupBy(item).agg(F.count(F.lit(1)).alias(name))
 
 
-def pair_counts(members: DataFrame, basket: str, item: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+def pair_counts(
+    members: DataFrame,
+    basket: str,
+    item: str,
+    block: int = DEFAULT_BLOCK,
+    min_size_ratio: float | None = None,
+) -> DataFrame:
     """(item1, item2, shared) for every unordered pair sharing a basket, item1 < item2.
 
-    ``members`` must hold distinct (basket, item) rows.
+    ``members`` must hold distinct (basket, item) rows.  With
+    ``min_size_ratio`` r, pairs whose basket counts n1, n2 have
+    min(n1, n2) < r * max(n1, n2) are dropped before counting: no such pair
+    can reach a Jaccard index of r (Bayardo, Ma and Srikant, "Scaling Up All
+    Pairs Similarity Search", 2007), so a threshold query loses nothing.
     """
     sizes = members.groupBy(basket).agg(F.count(F.lit(1)).alias("_size"))
     salted = members.join(sizes, basket).select(
@@ -40,15 +50,26 @@ def pair_counts(members: DataFrame, basket: str, item: str, block: int = DEFAULT
         item,
         F.ceil(F.col("_size") / F.lit(block)).cast("int").alias("_k"),
     ).withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_k")).cast("int"))
+    if min_size_ratio is not None:
+        counts = item_counts(members, item, "_n")
+        salted = salted.join(counts, item)
     every = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+    size = F.col("_n") if min_size_ratio is not None else F.lit(None).cast("bigint")
     left = salted.select(
-        F.col(basket).alias("_bl"), F.col(item).alias("item1"), F.col("_salt").alias("_sl"), every.alias("_sr")
+        F.col(basket).alias("_bl"), F.col(item).alias("item1"), F.col("_salt").alias("_sl"), every.alias("_sr"),
+        size.alias("_n1"),
     )
     right = salted.select(
-        F.col(basket).alias("_br"), F.col(item).alias("item2"), F.col("_salt").alias("_sr2"), every.alias("_sl2")
+        F.col(basket).alias("_br"), F.col(item).alias("item2"), F.col("_salt").alias("_sr2"), every.alias("_sl2"),
+        size.alias("_n2"),
     )
+    keep = F.col("item1") < F.col("item2")
+    if min_size_ratio is not None:
+        # A hair of slack keeps pairs whose ratio equals the bound exactly despite float rounding.
+        bound = F.lit(min_size_ratio * (1 - 1e-12)) * F.greatest("_n1", "_n2")
+        keep = keep & (F.least("_n1", "_n2") >= bound)
     joined = left.join(
         right,
         (F.col("_bl") == F.col("_br")) & (F.col("_sl") == F.col("_sl2")) & (F.col("_sr") == F.col("_sr2")),
-    ).where(F.col("item1") < F.col("item2"))
+    ).where(keep)
     return joined.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("shared"))

@@ -20,15 +20,18 @@ def buyer_sets(purchases: DataFrame) -> DataFrame:
     return distinct_memberships(purchases, "customer_id", "sku")
 
 
-def customer_overlap(purchases: DataFrame) -> DataFrame:
+def customer_overlap(purchases: DataFrame, min_overlap: float | None = None) -> DataFrame:
     """Per pair of SKUs with a shared buyer: buyer counts and the Jaccard index.
 
     Only co-purchased pairs exist in the output; the pair count is produced
-    by a basket self-join, never by a cross product of all SKUs.
+    by a basket self-join, never by a cross product of all SKUs.  With
+    ``min_overlap`` only pairs that can reach that overlap are counted (a
+    lossless size filter inside the self-join); callers still apply the
+    threshold itself.
     """
     members = buyer_sets(purchases)
     counts = item_counts(members, "sku", "n")
-    pairs = pair_counts(members, "customer_id", "sku")
+    pairs = pair_counts(members, "customer_id", "sku", min_size_ratio=min_overlap)
     c1 = counts.select(F.col("sku").alias("item1"), F.col("n").alias("customers_sku1"))
     c2 = counts.select(F.col("sku").alias("item2"), F.col("n").alias("customers_sku2"))
     joined = pairs.join(c1, "item1").join(c2, "item2")

@@ -83,7 +83,7 @@ DEPS: dict[str, tuple[str, ...]] = {
     "slow_inventory_summary": ("days_of_supply", "slow_movers"),
     "markdown_actions": ("slow_movers",),
     "customer_overlap": (),
-    "cannibalization_pairs": ("customer_overlap", "sku_sales_rollup"),
+    "cannibalization_pairs": ("sku_sales_rollup",),
     "cannibalization_impact": ("cannibalization_pairs",),
     "cannibalization_actions": ("cannibalization_pairs", "cannibalization_impact"),
     "new_products": (),
@@ -288,8 +288,21 @@ class Analysis:
     def _customer_overlap(self):
         return cannibalization.customer_overlap(self.inputs.purchases)
 
+    def _wants(self, name: str) -> bool:
+        """Whether ``name`` is needed by what this run was asked for."""
+        policy = self._keep
+        if isinstance(policy, ShareAware):
+            return name in policy.readers or name in self._tables
+        return True
+
     def _cannibalization_pairs(self):
-        return cannibalization.cannibalization_pairs(self["customer_overlap"], self["sku_sales_rollup"], self.params)
+        if self._wants("customer_overlap"):
+            overlap = self["customer_overlap"]
+        else:
+            # Only the flagged pairs are needed: count just the pairs that can reach the threshold.
+            threshold = self.params.overlap_threshold
+            overlap = cannibalization.customer_overlap(self.inputs.purchases, threshold if threshold > 0 else None)
+        return cannibalization.cannibalization_pairs(overlap, self["sku_sales_rollup"], self.params)
 
     def _cannibalization_impact(self):
         return cannibalization.cannibalization_impact(self["cannibalization_pairs"], self.inputs.purchases, self.params)

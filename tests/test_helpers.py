@@ -70,6 +70,22 @@ def test_salted_pair_counts_match_brute_force(spark):
     assert got == dict(want)
 
 
+def test_size_pruned_pairs_keep_every_pair_above_the_threshold(spark):
+    rng = random.Random(5)
+    members = sorted({(f"c{rng.randint(0, 40)}", f"s{rng.randint(0, 15)}") for _ in range(220)})
+    df = spark.createDataFrame(members, "basket string, item string")
+    full = {(r.item1, r.item2): r.shared for r in pair_counts(df, "basket", "item").collect()}
+    pruned = {(r.item1, r.item2): r.shared for r in pair_counts(df, "basket", "item", min_size_ratio=0.5).collect()}
+    sizes = defaultdict(int)
+    for _, i in members:
+        sizes[i] += 1
+    for pair, c in full.items():
+        jaccard = c / (sizes[pair[0]] + sizes[pair[1]] - c)
+        if jaccard >= 0.5:
+            assert pruned.get(pair) == c
+    assert set(pruned) <= set(full) and all(pruned[p] == full[p] for p in pruned)
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(11)
     edges = [(f"n{rng.randint(0, 60):02d}", f"n{rng.randint(0, 60):02d}") for _ in range(45)]
