@@ -78,7 +78,9 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.input_validation(flat_inputs(spark, folder))
+    """Nulls, blank texts and repeated rows of the five flat inputs exactly as stored."""
+    stored = {kind: spark.read.parquet(f"{folder}/{table}.parquet") for kind, table in flat.FLAT_TABLES.items()}
+    return quality.input_validation(flat.Inputs(**stored))
 
 
 def unmatched_skus(spark: SparkSession, folder: str) -> DataFrame:

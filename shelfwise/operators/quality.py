@@ -52,7 +52,7 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def input_validation(raw: Inputs) -> DataFrame:
-    """Profile of the five flat inputs as read (no period cut)."""
+    """Profile of the five flat inputs as stored (before normalization, no period cut)."""
     out = None
     for kind, table in FLAT_TABLES.items():
         part = profile_table(getattr(raw, kind), table)
