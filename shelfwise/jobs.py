@@ -280,13 +280,17 @@ def result_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # Landed orders and streams -------------------------------------------------------
 
+# Bumped whenever a stream's state layout changes, so old checkpoints are not resumed.
+STATE_VERSION = 2
+
+
 def _state_dir(spark: SparkSession, name: str, *sources: str) -> str:
     import hashlib
 
     from shelfwise.session import shared_dir
 
     tag = hashlib.sha1("|".join(sources).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/streams/{name}/{tag}"
+    return f"{shared_dir(spark)}/streams/{name}/v{STATE_VERSION}-{tag}"
 
 
 def _glob(folder: str, table: str) -> str:
