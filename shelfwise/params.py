@@ -23,7 +23,7 @@ class Params:
     zombie_percentile: int = 20
     # Revenue, profit and units weights of the composite score.
     score_weights: tuple[Decimal, Decimal, Decimal] = (Decimal("0.4"), Decimal("0.4"), Decimal("0.2"))
-    # True ranks descending, as the original tool coded it (best sellers score lowest).
+    # True ranks each measure from the largest value down, so best sellers score lowest.
     literal_scoring: bool = False
     annualization: int = 12
     # Slow movers: days of supply from which stock counts as slow.
