@@ -48,16 +48,22 @@ def traffic_light(
     inventory: DataFrame,
     new: DataFrame,
     zombies: DataFrame,
-    losers: DataFrame,
-    slow: DataFrame,
-    weak: DataFrame,
+    margins: DataFrame,
+    supply: DataFrame,
+    launch: DataFrame,
+    params: Params,
 ) -> DataFrame:
     """Red, yellow or green per SKU in play, with its list of issues.
 
-    Red: a discontinuation candidate or a critical slow mover.  Yellow: a
-    money loser or a weak launch.  Built as a union of flag rows and one
-    ``groupBy`` on the SKU.
+    Red: a discontinuation candidate or a critical slow mover (a year or more
+    of supply).  Yellow: a money loser or a weak launch.  Only membership
+    matters, so the flags come straight from the unnumbered tables, as a
+    union of flag rows and one ``groupBy`` on the SKU.
     """
+    losers = margins.where(F.col("contribution_margin") < 0)
+    critical = supply.where((F.col("days_of_supply") >= params.slow_days) & (F.col("days_of_supply") >= 365))
+    weak = launch.where(F.col("performance_category").isin("underperforming", "poor"))
+
     def flags(df: DataFrame, z=False, lose=False, c=False, w=False) -> DataFrame:
         return df.select(
             "sku", F.lit(z).alias("z"), F.lit(lose).alias("l"), F.lit(c).alias("c"), F.lit(w).alias("w")
@@ -69,7 +75,7 @@ def traffic_light(
         .unionByName(flags(new))
         .unionByName(flags(zombies, z=True))
         .unionByName(flags(losers, lose=True))
-        .unionByName(flags(slow.where(F.col("urgency") == "critical"), c=True))
+        .unionByName(flags(critical, c=True))
         .unionByName(flags(weak, w=True))
     )
     g = rows.where(F.col("sku").isNotNull()).groupBy("sku").agg(

@@ -103,7 +103,7 @@ DEPS: dict[str, tuple[str, ...]] = {
         "discontinuation_actions", "markdown_actions", "cannibalization_actions", "launch_actions", "bundle_actions",
     ),
     "traffic_light": (
-        "sku_sales_rollup", "new_products", "zombie_skus", "money_losers", "slow_movers", "launch_underperformers",
+        "sku_sales_rollup", "new_products", "zombie_skus", "contribution_margin", "days_of_supply", "launch_scores",
     ),
     "sku_recommendations": ("traffic_light", "consolidated_recommendations"),
     "traffic_light_counts": ("traffic_light",),
@@ -374,9 +374,10 @@ class Analysis:
             self.inputs.inventory,
             self["new_products"],
             self["zombie_skus"],
-            self["money_losers"],
-            self["slow_movers"],
-            self["launch_underperformers"],
+            self["contribution_margin"],
+            self["days_of_supply"],
+            self["launch_scores"],
+            self.params,
         )
 
     def _sku_recommendations(self):
