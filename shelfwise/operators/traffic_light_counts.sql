@@ -1,44 +1,3 @@
-WITH m AS (
-  SELECT COALESCE(r.sku, i.sku) AS sku,
-         CAST(COALESCE(r.revenue, 0) AS DECIMAL(24,7)) AS revenue, CAST(COALESCE(r.units, 0) AS BIGINT) AS units,
-         CAST(COALESCE(r.revenue, 0) - COALESCE(r.fees, 0) - COALESCE(r.shipping_cost, 0) AS DECIMAL(24,7)) AS profit,
-         CAST(COALESCE(i.quantity_on_hand, 0) AS BIGINT) AS quantity_on_hand
-  FROM rollup r FULL OUTER JOIN inventory i ON r.sku = i.sku),
-s AS (
-  SELECT *,
-         2 * (2 * (rank() OVER (ORDER BY revenue) - 1) + COUNT(*) OVER (PARTITION BY revenue) + 1)
-       + 2 * (2 * (rank() OVER (ORDER BY profit) - 1) + COUNT(*) OVER (PARTITION BY profit) + 1)
-       + (2 * (rank() OVER (ORDER BY units) - 1) + COUNT(*) OVER (PARTITION BY units) + 1) AS score_key
-  FROM m),
-a AS (SELECT *, row_number() OVER (ORDER BY score_key) - 1 AS idx, COUNT(*) OVER () AS active FROM s
-      WHERE revenue > 0 OR quantity_on_hand > 0),
-zombies AS (SELECT sku FROM a WHERE score_key <= (SELECT score_key FROM a WHERE idx = CAST(floor(0.2 * (active - 1)) AS BIGINT))),
-losers AS (SELECT sku FROM margins WHERE contribution_margin < 0),
-critical AS (SELECT sku FROM supply WHERE days_of_supply >= 365),
-aged AS (
-  SELECT s.sku, s.revenue, s.units, floor(epoch_us(s.date - p.launch_date) / 86400000000.0) AS age
-  FROM sales s JOIN products p ON s.sku = p.sku WHERE p.launch_date IS NOT NULL),
-w AS (SELECT * FROM (VALUES (30), (60), (90)) v(win)),
-ws AS (SELECT a.sku, w.win, SUM(a.revenue) AS revenue, SUM(a.units) AS units
-       FROM aged a JOIN w ON a.age >= 0 AND a.age <= w.win GROUP BY a.sku, w.win),
-q AS (SELECT win, quantile_cont(CAST(revenue AS DOUBLE), 0.5) AS r50, quantile_cont(CAST(revenue AS DOUBLE), 0.75) AS r75,
-             quantile_cont(CAST(units AS DOUBLE), 0.5) AS u50, quantile_cont(CAST(units AS DOUBLE), 0.75) AS u75
-      FROM ws GROUP BY win),
-np AS (SELECT sku FROM products WHERE launch_date >= TIMESTAMP '2025-10-03 00:00:00'),
-sc AS (
-  SELECT np.sku,
-         0.6 * AVG(CASE WHEN q.r50 > 0 AND q.r75 > 0 THEN LEAST(CAST(COALESCE(ws.revenue, 0) AS DOUBLE) / q.r75, 1.0) ELSE 0.0 END)
-       + 0.4 * AVG(CASE WHEN q.u50 > 0 AND q.u75 > 0 THEN LEAST(CAST(COALESCE(ws.units, 0) AS DOUBLE) / q.u75, 1.0) ELSE 0.0 END) AS score
-  FROM np CROSS JOIN w LEFT JOIN ws ON np.sku = ws.sku AND w.win = ws.win LEFT JOIN q ON w.win = q.win
-  GROUP BY np.sku),
-weak AS (SELECT sku FROM sc WHERE score < 0.6),
-universe AS (
-  SELECT sku FROM sales WHERE sku IS NOT NULL UNION SELECT sku FROM inventory UNION SELECT sku FROM np),
-st AS (
-  SELECT u.sku,
-         CASE WHEN u.sku IN (SELECT sku FROM zombies) OR u.sku IN (SELECT sku FROM critical) THEN 'red'
-              WHEN u.sku IN (SELECT sku FROM losers) OR u.sku IN (SELECT sku FROM weak) THEN 'yellow'
-              ELSE 'green' END AS status
-  FROM universe u),
+WITH st AS (SELECT sku, CASE WHEN z OR c THEN 'red' WHEN l OR w THEN 'yellow' ELSE 'green' END AS status FROM lights),
 statuses AS (SELECT * FROM (VALUES ('red'), ('yellow'), ('green')) v(status))
 SELECT s.status, COUNT(st.sku) AS skus FROM statuses s LEFT JOIN st ON s.status = st.status GROUP BY s.status
