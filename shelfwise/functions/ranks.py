@@ -123,12 +123,18 @@ def with_positions(
 ) -> DataFrame:
     """Add 1-based ``name`` numbering rows by ``order`` within each ``by`` group.
 
-    ``lead`` must be a numeric expression that is non-decreasing along
-    ``order`` (the leading sort key, negated when it sorts descending); its
-    bucket splits the numbering into independent tasks.  The order must be
-    total (end it with a unique key) for the positions to be deterministic.
+    The order must be total (end it with a unique key) for the positions to
+    be deterministic.  Without groups the rows are range-partitioned on the
+    whole sort key, so even one tie value shared by a large share of the rows
+    is split by its tie-breakers across tasks; the range each row fell in is
+    stored once (so a retried task cannot move a row to another range), and
+    each range adds the running count of the ranges before it.  With groups,
+    ``lead`` (a numeric expression non-decreasing along ``order``) splits each
+    group into value buckets instead.
     """
     by = list(by)
+    if not by:
+        return _global_positions(df, order, name)
     marked = df.withColumn("_b", order_bucket(lead))
     counts = marked.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
     offsets = _bucket_offsets(counts, by, "_c")
@@ -141,6 +147,22 @@ def with_positions(
     )
 
 
+def _global_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    from shelfwise.session import cut_lineage
+
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id()))
+    # One row per range partition: bounded by the shuffle partition count.
+    counts = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = _bucket_offsets(counts, [], "_c")
+    inside = Window.partitionBy("_b").orderBy(*order)
+    return (
+        ranged.withColumn("_r", F.row_number().over(inside))
+        .join(F.broadcast(offsets), "_b")
+        .withColumn(name, (F.col("_off") + F.col("_r")).cast("int"))
+        .drop("_b", "_r", "_off", "_n")
+    )
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows by ``order`` with ``position`` 1..n (a top-k report)."""
     w = Window.orderBy(*order)

@@ -51,6 +51,16 @@ def test_positions_match_sorted_order(spark, values):
         assert [got[r[0]] for r in ordered] == list(range(1, len(ordered) + 1))
 
 
+def test_global_positions_split_a_hot_tie(spark):
+    rng = random.Random(9)
+    # A third of the rows share one sort value; the rest are spread.
+    rows = [(i, 1.0 if i % 3 == 0 else round(rng.uniform(0, 5), 1)) for i in range(600)]
+    df = spark.createDataFrame(rows, "id int, v double").repartition(7)
+    got = {r.id: r.position for r in with_positions(df, [F.col("v").desc(), F.col("id")], -F.col("v")).collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert [got[r[0]] for r in ordered] == list(range(1, len(rows) + 1))
+
+
 def test_salted_pair_counts_match_brute_force(spark):
     rng = random.Random(3)
     members = {(f"b{rng.randint(0, 30)}", f"i{rng.randint(0, 25)}") for _ in range(300)}
