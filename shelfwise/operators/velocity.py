@@ -92,18 +92,14 @@ def slow_movers(supply: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def slow_inventory_summary(supply: DataFrame, slow: DataFrame, params: Params) -> DataFrame:
-    analyzed = supply.agg(F.count(F.lit(1))).scalar()
-    flagged = slow.agg(
-        F.count(F.lit(1)).alias("slow_movers_count"),
-        F.coalesce(F.sum("inventory_value"), _zero()).cast(MONEY).alias("total_slow_inventory_value"),
-    )
-    return flagged.select(
-        analyzed.alias("total_skus_analyzed"),
-        "slow_movers_count",
-        "total_slow_inventory_value",
-        F.lit(params.slow_days).cast("int").alias("threshold_days"),
-    )
+def slow_inventory_summary(supply: DataFrame, params: Params) -> DataFrame:
+    """One row: SKUs analyzed, slow movers and the value of their stock (one aggregate pass)."""
+    slow = F.col("days_of_supply") >= params.slow_days
+    return supply.agg(
+        F.count(F.lit(1)).alias("total_skus_analyzed"),
+        F.count_if(slow).alias("slow_movers_count"),
+        F.coalesce(F.sum(F.when(slow, F.col("inventory_value"))), _zero()).cast(MONEY).alias("total_slow_inventory_value"),
+    ).withColumn("threshold_days", F.lit(params.slow_days).cast("int"))
 
 
 def markdown_actions(slow: DataFrame, params: Params) -> DataFrame:

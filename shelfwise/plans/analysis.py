@@ -80,7 +80,7 @@ DEPS: dict[str, tuple[str, ...]] = {
     "sales_velocity": ("sku_sales_rollup",),
     "days_of_supply": ("sales_velocity",),
     "slow_movers": ("days_of_supply",),
-    "slow_inventory_summary": ("days_of_supply", "slow_movers"),
+    "slow_inventory_summary": ("days_of_supply",),
     "markdown_actions": ("slow_movers",),
     "customer_overlap": (),
     "cannibalization_pairs": ("sku_sales_rollup",),
@@ -91,7 +91,7 @@ DEPS: dict[str, tuple[str, ...]] = {
     "launch_benchmarks": ("launch_window_sales",),
     "launch_scores": ("new_products", "launch_window_sales", "launch_benchmarks"),
     "launch_underperformers": ("launch_scores",),
-    "launch_summary": ("launch_scores", "launch_underperformers"),
+    "launch_summary": ("launch_scores",),
     "launch_actions": ("launch_scores", "launch_underperformers"),
     "view_sessions": (),
     "coview_affinity": ("view_sessions",),
@@ -279,7 +279,7 @@ class Analysis:
         return velocity.slow_movers(self["days_of_supply"], self.params)
 
     def _slow_inventory_summary(self):
-        return velocity.slow_inventory_summary(self["days_of_supply"], self["slow_movers"], self.params)
+        return velocity.slow_inventory_summary(self["days_of_supply"], self.params)
 
     def _markdown_actions(self):
         return velocity.markdown_actions(self["slow_movers"], self.params)
@@ -331,7 +331,7 @@ class Analysis:
         return launches.launch_underperformers(self["launch_scores"])
 
     def _launch_summary(self):
-        return launches.launch_summary(self["launch_scores"], self["launch_underperformers"])
+        return launches.launch_summary(self["launch_scores"])
 
     def _launch_actions(self):
         return launches.launch_actions(self["launch_scores"], self["launch_underperformers"])
