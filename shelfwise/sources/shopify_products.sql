@@ -1,6 +1,6 @@
 WITH p AS (
   SELECT DISTINCT payload FROM shop_payloads
-  WHERE feed = 'products' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  WHERE feed = 'products' AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE FALSE END),
 v AS (
   SELECT json_extract_string(payload, '$.title') AS title, json_extract(payload, '$.tags') AS tags,
          json_extract_string(payload, '$.created_at') AS created_at,

@@ -1,6 +1,6 @@
 WITH o AS (
   SELECT landed_at, payload FROM shop_payloads
-  WHERE feed = 'orders' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  WHERE feed = 'orders' AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE FALSE END),
 t AS (
   SELECT landed_at, payload, TRY_CAST(json_extract(payload, '$.id') AS BIGINT) AS id,
          json_extract_string(payload, '$.updated_at') AS u, json_extract_string(payload, '$.created_at') AS c

@@ -1,9 +1,9 @@
 WITH prod AS (
   SELECT DISTINCT payload FROM woo_payloads
-  WHERE feed = 'products' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  WHERE feed = 'products' AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE FALSE END),
 var AS (
   SELECT DISTINCT payload FROM woo_payloads
-  WHERE feed = 'variations' AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  WHERE feed = 'variations' AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE FALSE END),
 p AS (
   SELECT CAST(json_extract(payload, '$.id') AS BIGINT) AS id, json_extract_string(payload, '$.sku') AS sku,
          json_extract_string(payload, '$.regular_price') AS price, json_extract_string(payload, '$.stock_quantity') AS stock,
