@@ -1,11 +1,18 @@
-"""Connected components of an undirected edge list, by label propagation.
-
-Every node starts labelled with itself.  Each round a node takes the
-smallest label among itself and its neighbours, then jumps to the label of
-its label (pointer jumping), which halves path lengths and keeps the number
-of rounds logarithmic in practice.  Each round's labels are checkpointed,
-so the plan never grows with the number of rounds and a lost executor only
-repeats one round.
+"""Connected components of an undirected edge list, by alternating star steps.
+
+Each round rewires the edges twice (Kiveris, Lattanzi, Mirrokni, Rastogi and
+Vassilvitskii, "Connected Components in MapReduce and Beyond", 2014):
+
+- large star: every node links its larger neighbours to the smallest node it
+  knows of;
+- small star: every node links itself and its smaller neighbours to the
+  smallest of them.
+
+Neither step changes which nodes are connected or adds edges, and
+O(log^2 n) rounds turn every component into a star around its smallest node,
+whatever the order of the ids.  The loop runs until that holds.  A node's
+minimum is an aggregate combined before the shuffle and joined back, so a
+giant component never has to fit in one task.
 """
 
 from __future__ import annotations
@@ -13,30 +20,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import cut_lineage
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node id of its component."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = cut_lineage(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
-        spread = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("m"))
-            .withColumnRenamed("a", "node")
-        )
-        stepped = labels.join(spread, "node", "left").select("node", F.least("label", F.coalesce("m", "label")).alias("label"))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("up"))
-        jumped = stepped.join(parent, "label", "left").select("node", F.least("label", F.coalesce("up", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+from shelfwise.session import cut_lineage, discard
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy("hi").agg(F.least(F.col("hi"), F.min("lo")).alias("root"))
+    return both.join(least, "hi").where(F.col("lo") > F.col("hi")).select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("hi").agg(F.min("lo").alias("root"))
+    moved = edges.join(least, "hi").where(F.col("lo") != F.col("root")).select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+    return moved.unionByName(least.select("hi", F.col("root").alias("lo"))).distinct()
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """True if every node is either a centre or a leaf with exactly one centre."""
+    roles = edges.select(F.col("hi").alias("node"), F.lit(1).alias("leaf")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.lit(0).alias("leaf"))
+    )
+    odd = roles.groupBy("node").agg(F.sum("leaf").alias("centres"), F.min("leaf").alias("is_leaf_only"))
+    return odd.where((F.col("centres") > 1) | ((F.col("centres") == 1) & (F.col("is_leaf_only") == 0))).isEmpty()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) where component is the smallest node id of its component.
+
+    Edges with a null end are ignored; a node linked only to itself is its
+    own component.
+    """
+    given = cut_lineage(
+        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        .select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo"))
+        .distinct()
+    )
+    stars = given.where("hi != lo")
+    stored = None
+    while not _all_stars(stars):
+        stars = stored = cut_lineage(_small_star(_large_star(stars)), replaces=stored)
+    leaves = stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    centres = stars.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
+    alone = given.where("hi = lo").select(F.col("hi").alias("node"), F.col("hi").alias("component"))
+    # A node with a self-link may also be a leaf; its centre is then the smaller label.
+    labels = cut_lineage(leaves.unionByName(centres).unionByName(alone).groupBy("node").agg(F.min("component").alias("component")))
+    for table in (given, stored):
+        if table is not None:
+            discard(table)
+    return labels
 
 
 def groups_with_revenue(edges: DataFrame, rollup: DataFrame, money_type) -> DataFrame:

@@ -121,3 +121,16 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_shuffled_chain_is_one_component(spark):
+    names = list(range(1000))
+    random.Random(4).shuffle(names)
+    df = spark.createDataFrame(list(zip(names, names[1:], strict=False)), "src int, dst int")
+    got = connected_components(df).collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+
+
+def test_self_links_and_null_ends(spark):
+    df = spark.createDataFrame([(5, 5), (7, 6), (7, 7), (None, 3), (4, None)], "src int, dst int")
+    assert {r.node: r.component for r in connected_components(df).collect()} == {5: 5, 7: 6, 6: 6}
