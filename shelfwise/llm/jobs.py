@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.chat_format import format_conversations, read_back
 from shelfwise.llm.exact_dedup import exact_groups
+from shelfwise.llm.jaccard_join import link_similar_documents
 from shelfwise.llm.language_id import fit_languages, predict_languages
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.passage_dedup import remove_repeated_passages
 from shelfwise.llm.suffix_dedup import remove_earlier_copies
+from shelfwise.llm.vector_dedup import link_similar_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +70,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, its near duplicates of cosine 0.9 or more and their component."""
+    return link_similar_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"), 0.9)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its near duplicates by shared five-word sequences and their class."""
+    return link_similar_documents(_table(spark, folder, "documents").select("doc_id", "text"), 0.8)

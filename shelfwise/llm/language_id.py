@@ -25,6 +25,7 @@ GRAM_SIZES = (1, 2, 3, 4)
 #: N-grams are hashed to so many features; the last stands for none.
 FEATURES = 1 << 16
 BATCH = 64
+HASH_RANGE = 1 << 40
 UNKNOWN = "und"
 ADDED = ["lang_pred", "score"]
 
@@ -70,22 +71,32 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = 300, landmarks: int = 240, ridge: float = 1e-3) -> LanguageModel:
     """Learn from at most ``per_language`` whole texts of each language.
 
-    The texts are those with the smallest hashes, so the sample is the same
-    on every run.  It is the only part of the corpus that reaches Spark's
+    The texts are chosen by their hashes, so the sample is the same on every
+    run.  It is the only part of the corpus that reaches Spark's
     driver.  Rows with a null text or language are ignored.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = rows.withColumn("place", place).where(F.col("place") <= per_language).orderBy("place", "lang").toArrow()
-    languages = sorted(set(sample["lang"].to_pylist()))
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("text").alias("n")).collect()}
+    languages = sorted(counts)
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((FEATURES, 1), np.float32))
-    grams = presence(*text_bytes(sample["text"]))
-    basis = grams[:landmarks]
+    # About four times as many as needed, by hash, so that the sort below stays small however large the corpus is.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, 4 * per_language / n) * HASH_RANGE))])
+    few = rows.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < share[F.col("lang")])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(1))))
+    sample = few.withColumn("place", place).where(F.col("place") <= per_language).orderBy("place", "lang").toArrow()
+    data, offsets = text_bytes(sample["text"])
+
+    def grams(start: int, end: int) -> np.ndarray:
+        own = offsets[start : end + 1]
+        return presence(data[own[0] : own[-1]], own - own[0])
+
+    basis = grams(0, min(landmarks, len(sample)))
     values, vectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))
     real = values > 1e-6 * values.max(initial=0) + 1e-12
     root = vectors[:, real] / np.sqrt(values[real])
-    mapped = (grams @ basis.T) @ root
+    alike = [grams(at, min(at + BATCH, len(sample))) @ basis.T for at in range(0, len(sample), BATCH)]
+    mapped = np.concatenate(alike) @ root
     target = np.where(np.array(sample["lang"].to_pylist())[:, None] == np.array(languages), 1.0, -1.0)
     ridge_matrix = mapped.T @ mapped + ridge * len(mapped) * np.eye(mapped.shape[1])
     weights = basis.T @ (root @ np.linalg.solve(ridge_matrix, mapped.T @ target))
