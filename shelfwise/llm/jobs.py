@@ -13,6 +13,7 @@ from shelfwise.llm.jaccard_join import link_similar_documents
 from shelfwise.llm.language_id import fit_languages, predict_languages
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.passage_dedup import remove_repeated_passages
+from shelfwise.llm.piece_lattice import decode_pieces, encode_pieces
 from shelfwise.llm.suffix_dedup import remove_earlier_copies
 from shelfwise.llm.vector_dedup import link_similar_vectors
 
@@ -80,3 +81,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its near duplicates by shared five-word sequences and their class."""
     return link_similar_documents(_table(spark, folder, "documents").select("doc_id", "text"), 0.8)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best segmentations of every document, and a digest of the text decoded from the best."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = encode_pieces(_table(spark, folder, "documents"), model, number=3)
+    return decode_pieces(encoded, model).withColumn("text", F.sha2("text", 256)).withColumnRenamed("text", "decoded_sha256")
