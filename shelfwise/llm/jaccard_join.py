@@ -119,7 +119,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, TEXTS)
             values, begin = shingles(*text_bytes(part["text"]))
             items = [np.unique(values[a:b]).tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part["group"], part["id"], part["weight"], pa.array(items, pa.binary())], ["group", "id", "weight", "item"])
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(items, pa.binary())], ["id", "item"])
 
 
 def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
@@ -139,20 +139,21 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
         tokens = np.frombuffer(b"".join(batch["item"].to_pylist()), np.uint32).reshape(-1, TOKENS)
         rows, longer = split(paths, tokens, threshold)
         part = batch.take(pa.array(rows))
-        return pa.RecordBatch.from_arrays([pa.array(longer.view(np.int64)), part["id"], part["weight"], part["item"]], ["group", "id", "weight", "item"])
+        return pa.RecordBatch.from_arrays([pa.array(longer.view(np.int64)), part["id"], part["weight"]], ["group", "id", "weight"])
 
-    schema = "group long, id long, weight long, item binary"
+    schema = "group long, id long, weight long"
+    items = texts.select("id", "item")
     level = threshold - 4 * math.sqrt(threshold * (1 - threshold) / TOKENS)
     bucketed = texts.select("id", "weight", "item").mapInArrow(start, schema)
     found = []
     for depth in range(DEPTH):
         crowded = cut_lineage(bucketed.groupBy("group").count().where(F.col("count") > CROWDED).select("group"))
-        found.append(link_within(bucketed.join(crowded, "group", "left_anti"), lambda a, b: _alike(level, a, b)).select("id", "label"))
+        found.append(link_within(bucketed.join(crowded, "group", "left_anti"), items, lambda a, b: _alike(level, a, b)).select("id", "label"))
         if crowded.isEmpty():
             break
         bucketed = bucketed.join(crowded, "group", "left_semi")
         if depth < DEPTH - 1:
-            bucketed = cut_lineage(bucketed.mapInArrow(further, schema))
+            bucketed = cut_lineage(bucketed.join(items, "id").mapInArrow(further, schema))
         else:  # these share several sampled tokens; the exact comparison tells them apart
             centres = bucketed.groupBy("group").agg(F.min("id").alias("label"))
             found.append(bucketed.join(centres, "group").select("id", "label"))
@@ -178,9 +179,10 @@ def link_similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str
     texts = cut_lineage(usable.groupBy("content", "item").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight")))
     near = connected_components(_candidates(texts, threshold), "id", "label")
     members = cut_lineage(texts.join(near, F.col("id") == F.col("node")).select("id", "content", "weight", F.col("component").alias("group")))
-    whole = rows.join(members, ["id", "content"]).select("group", "id", "weight", "text")
-    sets = whole.mapInArrow(_sets, "group long, id long, weight long, item binary").dropDuplicates(["group", "id"])
-    links = cut_lineage(link_within(sets, lambda a, b: jaccard_at_least(threshold, a, b), SET_BLOCK))
+    # Members grow with the corpus, so both sides are dealt by id, at every size.
+    whole = rows.join(members.select("id", "content").hint("merge"), ["id", "content"]).select("id", "text")
+    sets = whole.mapInArrow(_sets, "id long, item binary").dropDuplicates(["id"])
+    links = cut_lineage(link_within(members, sets, lambda a, b: jaccard_at_least(threshold, a, b), SET_BLOCK))
     classes = connected_components(links, "id", "label").withColumnRenamed("node", "id")
     counts = links.groupBy("id").agg(F.sum("n_links").alias("links"))
     known = texts.join(counts, "id", "left").join(classes, "id", "left").select(

@@ -46,8 +46,10 @@ def _links(ids: np.ndarray, weights: np.ndarray, items: list[bytes], side: np.nd
     return linked @ weights, smallest_reachable(linked, ids)
 
 
-def link_within(rows: DataFrame, compare: Compare, block: int = BLOCK) -> DataFrame:
-    """Compare all (group, id, weight, item) rows of each group.
+def link_within(rows: DataFrame, items: DataFrame, compare: Compare, block: int = BLOCK) -> DataFrame:
+    """Compare the (id, item) rows of ``items`` that (group, id, weight) rows bring together.
+
+    The items themselves, which are large, only travel where a group has two.
 
     Returns (id, n_links, label) rows, one per linked item and pair of blocks:
     the sum of ``n_links`` over an item's rows is the weight of the items it
@@ -59,7 +61,8 @@ def link_within(rows: DataFrame, compare: Compare, block: int = BLOCK) -> DataFr
     others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(F.least(mine, j).alias("low"), F.greatest(mine, j).alias("high")))
     dealt = (
         rows.join(sizes, "group")
-        .select("group", "id", "weight", "item", mine.alias("side"), F.explode(others).alias("pair"))
+        .select("group", "id", "weight", mine.alias("side"), F.explode(others).alias("pair"))
+        .join(items.hint("merge"), "id")
         .select("group", "pair.low", "pair.high", "side", "id", "weight", "item")
     )
     keys = ["group", "low", "high"]

@@ -80,7 +80,7 @@ def link_similar_vectors(rows: DataFrame, threshold: float = 0.9, id_col: str =
                 groups = ((cells * mixers).sum(axis=2) * 1_000_003 + np.arange(tables)) * 1_000_003 + size
                 for table in range(tables):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(groups[:, table]), part["id"], part["weight"], pa.array(items, pa.binary())], ["group", "id", "weight", "item"]
+                        [pa.array(groups[:, table]), part["id"], part["weight"]], ["group", "id", "weight"]
                     )
 
     def compare(left: list[bytes], right: list[bytes]) -> np.ndarray:
@@ -88,13 +88,12 @@ def link_similar_vectors(rows: DataFrame, threshold: float = 0.9, id_col: str =
             return np.array([[len(a) == len(b) and (_unit([a]) @ _unit([b]).T)[0, 0] >= threshold for b in right] for a in left])
         return _unit(left) @ _unit(right).T >= threshold
 
-    payload = "group long, id long, weight long, item binary"
-    edges = link_within(distinct.mapInArrow(hashed, payload), compare).select("id", "label").distinct()
+    packed = distinct.mapInArrow(_pack, "id long, item binary")
+    edges = link_within(distinct.mapInArrow(hashed, "group long, id long, weight long"), packed, compare).select("id", "label").distinct()
     components = connected_components(edges, "id", "label")
     # Every pair of a component lies in one group here, so each link counts once.
-    packed = distinct.mapInArrow(_pack, "id long, weight long, item binary")
-    members = packed.join(components.withColumnRenamed("node", "id"), "id").select(F.col("component").alias("group"), "id", "weight", "item")
-    links = link_within(members, compare).groupBy("id").agg(F.sum("n_links").alias("links"))
+    members = distinct.join(components.withColumnRenamed("node", "id"), "id").select(F.col("component").alias("group"), "id", "weight")
+    links = link_within(members, packed, compare).groupBy("id").agg(F.sum("n_links").alias("links"))
     known = distinct.join(components, F.col("id") == F.col("node"), "left").join(links, "id", "left").select(
         F.col("vector").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
@@ -111,4 +110,4 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as bytes."""
     for batch in batches:
         items = [np.asarray(v, np.float32).tobytes() for v in batch["vector"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["id"], batch["weight"], pa.array(items, pa.binary())], ["id", "weight", "item"])
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(items, pa.binary())], ["id", "item"])
