@@ -12,6 +12,7 @@ broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,9 +99,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     """
     by = list(by)
     ranks = with_ranks(df.select(*by, value), value, by).where(F.col(value).isNotNull())
-    p = F.explode(F.array(*[F.lit(float(x)) for x in probs])).alias("p")
-    r = ranks.select("*", p)
-    pos = F.col("p") * (F.col("n") - 1)
+    # Decimals keep p(m-1) exact: 0.7 * 90 is 63, not a hair below it.
+    exact = [F.struct(F.lit(float(x)).alias("p"), F.lit(Decimal(str(x))).cast("decimal(18,9)").alias("_p")) for x in probs]
+    r = ranks.select("*", F.explode(F.array(*exact)).alias("_at")).select("*", "_at.p", "_at._p")
+    pos = F.col("_p") * (F.col("n") - 1).cast("decimal(18,0)")
     k = F.floor(pos).cast("long")
     lo_hit = (F.col("below") <= k) & (k < F.col("below") + F.col("t"))
     hi_hit = (F.col("below") <= k + 1) & (k + 1 < F.col("below") + F.col("t"))
@@ -108,7 +110,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     hits = r.where(lo_hit | hi_hit).groupBy(*by, "p").agg(
         F.max(F.when(lo_hit, v)).alias("_lo"),
         F.max(F.when(hi_hit, v)).alias("_hi"),
-        F.first(pos - k).alias("_frac"),
+        F.first((pos - k).cast("double")).alias("_frac"),
     )
     q = F.col("_lo") + F.col("_frac") * (F.coalesce(F.col("_hi"), F.col("_lo")) - F.col("_lo"))
     return hits.select(*by, "p", F.when(F.col("_frac") == 0, F.col("_lo")).otherwise(q).alias("q"))

@@ -78,9 +78,12 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Nulls, blank texts and repeated rows of the five flat inputs exactly as stored."""
+    """Nulls, blank texts and repeated rows of the five flat inputs exactly as stored.
+
+    The report is also written beside the run's result tables.
+    """
     stored = {kind: spark.read.parquet(f"{folder}/{table}.parquet") for kind, table in flat.FLAT_TABLES.items()}
-    return quality.input_validation(flat.Inputs(**stored))
+    return _beside_results(spark, folder, "input_validation", quality.input_validation(flat.Inputs(**stored)))
 
 
 def unmatched_skus(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +132,6 @@ consolidated_recommendations = _table("consolidated_recommendations")
 traffic_light = _table("traffic_light")
 sku_recommendations = _table("sku_recommendations")
 traffic_light_counts = _table("traffic_light_counts")
-executive_summary = _table("executive_summary")
 executive_actions = _table("executive_actions")
 headline_kpis = _table("headline_kpis")
 assortment_review = _table("assortment_review")
@@ -137,6 +139,13 @@ report_extracts = _table("report_extracts")
 sku_scorecard = _table("sku_scorecard")
 
 
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures; the top of the action feed is delivered beside them in the run folder."""
+    analysis = _analysis(spark, folder)
+    _beside_results(spark, folder, "executive_actions", analysis["executive_actions"])
+    return _beside_results(spark, folder, "executive_summary", analysis["executive_summary"])
+
+
 def zombie_skus_as_coded(spark: SparkSession, folder: str) -> DataFrame:
     """Discontinuation candidates with ranks taken from the largest value down."""
     p = run_params(spark, literal_scoring=True)
@@ -165,6 +174,7 @@ def _payloads(spark: SparkSession, folder: str, platform: str) -> DataFrame:
 def shopify_sales(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.sources import storefront
 
+    quarantine(spark, folder, "shopify")
     return storefront.sales(_payloads(spark, folder, "shopify"), "shopify", run_params(spark))
 
 
@@ -189,6 +199,7 @@ def shopify_products(spark: SparkSession, folder: str) -> DataFrame:
 def woo_sales(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.sources import storefront
 
+    quarantine(spark, folder, "woocommerce")
     return storefront.sales(_payloads(spark, folder, "woocommerce"), "woocommerce", run_params(spark))
 
 
@@ -210,13 +221,20 @@ def woo_products(spark: SparkSession, folder: str) -> DataFrame:
     return storefront.woo_products(_payloads(spark, folder, "woocommerce"))
 
 
-def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Unusable landed payloads of both storefronts, with the reason."""
+def quarantine(spark: SparkSession, folder: str, platform: str) -> DataFrame:
+    """Write a storefront's unusable payloads to a quarantine table and return it.
+
+    Every run writes a table of its own, so a repeated run never doubles rows.
+    """
+    from shelfwise.session import cut_lineage
     from shelfwise.sources import storefront
 
-    return storefront.payload_quarantine(_payloads(spark, folder, "shopify"), "shopify").unionByName(
-        storefront.payload_quarantine(_payloads(spark, folder, "woocommerce"), "woocommerce")
-    )
+    return cut_lineage(storefront.payload_quarantine(_payloads(spark, folder, platform), platform), under="quarantine")
+
+
+def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable landed payloads of both storefronts, with the reason."""
+    return quarantine(spark, folder, "shopify").unionByName(quarantine(spark, folder, "woocommerce"))
 
 
 def storefront_inputs(spark: SparkSession, folder: str, params: Params) -> flat.Inputs:
@@ -252,6 +270,15 @@ def _runs_dir(spark: SparkSession, folder: str) -> str:
     return f"{shared_dir(spark)}/assortment_runs/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
 
 
+def _beside_results(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Write a report table into the folder of the session's run and continue from it."""
+    from shelfwise.plans.run import run_folder
+
+    path = f"{run_folder(_runs_dir(spark, folder), run_params(spark))}/reports/{name}"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Run every analysis over the flat tables, write each result table, return the manifest."""
     from shelfwise.plans import run
@@ -266,6 +293,7 @@ def storefront_analysis(spark: SparkSession, folder: str, platform: str | None =
 
     name = platform or spark.conf.get("spark.shelfwise.platform", "shopify")
     p = run_params(spark, source=flat.check_source(name))
+    quarantine(spark, folder, p.source)
     return run.full_analysis(storefront_inputs(spark, folder, p), p, _runs_dir(spark, folder))
 
 
@@ -281,7 +309,7 @@ def result_export(spark: SparkSession, folder: str) -> DataFrame:
 # Landed orders and streams -------------------------------------------------------
 
 # Bumped whenever a stream's state layout changes, so old checkpoints are not resumed.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _state_dir(spark: SparkSession, name: str, *sources: str) -> str:
@@ -385,4 +413,5 @@ def sku_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Units forecast per SKU for the coming period from a damped weekly trend."""
     from shelfwise.operators.forecast import sku_demand_forecast as run
 
-    return run(read_flat(spark, folder, "sales"), run_params(spark))
+    products = flat.product_dimension(read_flat(spark, folder, "products"))
+    return run(read_flat(spark, folder, "sales"), products, run_params(spark))

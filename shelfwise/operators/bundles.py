@@ -110,12 +110,16 @@ def bundle_actions(potential: DataFrame, summary: DataFrame, opportunities: Data
         .join(names1, "sku1", "left")
         .join(names2, "sku2", "left")
     )
+    def named(name: str, sku: str):
+        """Both the product's name and its SKU; the SKU alone without a name."""
+        return F.coalesce(F.concat(F.col(name), F.lit(" ("), F.col(sku), F.lit(")")), F.col(sku))
+
     rows = top.select(
         (F.col("position") + 1).alias("order"),
         F.lit("create_bundle").alias("type"),
         F.lit("medium").alias("priority"),
         F.array("sku1", "sku2").alias("skus"),
-        F.concat(F.lit("Bundle "), F.coalesce("name1", "sku1"), F.lit(" with "), F.coalesce("name2", "sku2")).alias("action"),
+        F.concat(F.lit("Bundle "), named("name1", "sku1"), F.lit(" with "), named("name2", "sku2")).alias("action"),
         F.concat(F.lit("Co-view correlation "), fmt_2("correlation"), F.lit(" over "), F.col("co_views").cast("string"), F.lit(" sessions")).alias("impact"),
         F.concat(F.lit("Combined revenue "), F.coalesce(fmt_money("combined_revenue"), F.lit("unknown"))).alias("details"),
     )

@@ -19,13 +19,14 @@ from shelfwise.functions.exprs import ts_lit, whole_days
 from shelfwise.params import Params
 
 
-def sku_demand_forecast(sales: DataFrame, params: Params, history_weeks: int = 26, damping: float = 0.5) -> DataFrame:
+def sku_demand_forecast(sales: DataFrame, products: DataFrame, params: Params, history_weeks: int = 26, damping: float = 0.5) -> DataFrame:
     """Units forecast for the next ``days_back`` days per SKU sold in the history window.
 
     Week t runs -history_weeks+1 .. 0 (0 ends at ``as_of``).  The slope is
     damped by ``damping`` towards the mean level, which guards against
     extrapolating a short burst.  ``pace_units`` is the naive average-rate
-    figure for comparison.
+    figure for comparison.  A SKU's history starts with the week of its launch
+    if that lies in the window, so the weeks before do not count as empty.
     """
     horizon_weeks = params.days_back / 7.0
     start = params.as_of - timedelta(days=7 * history_weeks)
@@ -36,20 +37,23 @@ def sku_demand_forecast(sales: DataFrame, params: Params, history_weeks: int = 2
     weekly = lines.groupBy("sku", (-F.floor(age / 7)).cast("int").alias("t")).agg(
         F.sum("units").cast("double").alias("y")
     )
-    n = float(history_weeks)
-    ts = [-k for k in range(history_weeks)]
-    st = float(sum(ts))
-    stt = float(sum(t * t for t in ts))
-    fit = weekly.groupBy("sku").agg(
+    since = F.floor(whole_days(ts_lit(params.as_of), F.col("launch_date")) / 7) + 1
+    weeks = F.when(since.between(1, history_weeks), since).otherwise(history_weeks).cast("double")
+    launched = products.select("sku", weeks.alias("n"))
+    known = weekly.join(launched, "sku", "left").withColumn("n", F.coalesce("n", F.lit(float(history_weeks))))
+    fit = known.where(F.col("t") > -F.col("n")).groupBy("sku", "n").agg(
         F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"), F.count(F.lit(1)).alias("active_weeks")
     )
-    slope = (F.lit(n) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(n * stt - st * st)
-    level = F.col("sy") / F.lit(n)
+    n = F.col("n")
+    st = -n * (n - 1) / 2
+    stt = (n - 1) * n * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sty") - st * F.col("sy")) / (n * stt - st * st)).otherwise(0.0)
+    level = F.col("sy") / n
     mid_t = st / n
-    intercept = level - slope * F.lit(mid_t)
+    intercept = level - slope * mid_t
     # Mean of the fitted line over future weeks 1..H is at t = (H + 1) / 2.
     future_mid = (horizon_weeks + 1) / 2.0
-    trend_mean = intercept + F.lit(damping) * slope * F.lit(future_mid) + F.lit(1 - damping) * slope * F.lit(mid_t)
+    trend_mean = intercept + F.lit(damping) * slope * F.lit(future_mid) + F.lit(1 - damping) * slope * mid_t
     return fit.select(
         "sku",
         F.col("active_weeks").cast("int").alias("active_weeks"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +32,10 @@ def launch_window_sales(sales: DataFrame, products: DataFrame, params: Params) -
     windows are applied, so a hot SKU is combined map-side and the window
     expansion multiplies only the (SKU, age) rows.
     """
-    launches = products.where(F.col("launch_date").isNotNull()).select("sku", "launch_date")
     longest = max(params.launch_windows)
+    # No other launch has a window day in the period, so the rest never reaches the join.
+    first = params.period_start - timedelta(days=longest + 1)
+    launches = products.where(F.col("launch_date").between(ts_lit(first), ts_lit(params.as_of))).select("sku", "launch_date")
     by_age = (
         sales.where(F.col("sku").isNotNull())
         .join(launches, "sku")

@@ -99,7 +99,9 @@ def result_export(analysis: Analysis, out_dir: str, fmt: str = "json") -> DataFr
         ]
 
         def fingerprint(df: DataFrame, side: str) -> DataFrame:
-            h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+            # As text, nulls, empty arrays and the columns that hold them stay apart.
+            row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false", **EXPORT_OPTIONS})
+            h = F.xxhash64(row).cast("decimal(38,0)")
             return df.select(F.lit(side).alias("side"), h.alias("h"))
 
         both = fingerprint(table, "w").unionByName(fingerprint(back, "r"))

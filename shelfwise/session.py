@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
 
 
-def cut_lineage(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+def cut_lineage(df: DataFrame, replaces: DataFrame | None = None, under: str = "shelfwise-tables") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and continue from it.
 
     Later plans start from the stored rows, so a lost executor re-reads
@@ -37,7 +37,7 @@ def cut_lineage(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     its folder is then deleted.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/shelfwise-tables/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{under}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     if replaces is not None:
         discard(replaces)

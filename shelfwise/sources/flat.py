@@ -68,7 +68,8 @@ def normalize_table(df: DataFrame, kind: str) -> DataFrame:
     """Coerce a raw table to the fixed schema of ``kind`` (sales, inventory, ...).
 
     Times become TIMESTAMP_NTZ in UTC, bad ones null.  Money and count
-    columns become exact decimals and longs, with missing or bad values 0.
+    columns become exact decimals and longs, with missing or bad values 0
+    (a product's ``price`` stays null).
     Other columns are cast to their declared type.  Idempotent.
     """
     schema: StructType = SCHEMAS[kind]
@@ -84,6 +85,8 @@ def normalize_table(df: DataFrame, kind: str) -> DataFrame:
         c, t = F.col(name), types[name]
         if name in _TIME_COLUMNS:
             c = _time(c, t)
+        elif name == "price":  # stays null until product_dimension has chosen a SKU's row
+            c = (F.trim(c) if isinstance(t, StringType) else c).try_cast(MONEY)
         elif name in _MONEY_COLUMNS:
             c = _money(c, t)
         elif name in _COUNT_COLUMNS:

@@ -39,9 +39,18 @@ WOO_VARIATION = "product_id BIGINT, id BIGINT, sku STRING, regular_price STRING,
 PLATFORMS = {"shopify": "shop_payloads", "woocommerce": "woo_payloads"}
 
 
+#: Follows a payload when its end is looked for.
+END = "end of the payload"
+
+
 def is_json_object(payload: Column) -> Column:
-    """True when the text is one valid JSON object (keys can be listed)."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the text is one valid JSON object and nothing else.
+
+    Parsers stop at the closing brace; as the first of two elements of an
+    array, the object must be followed by the second one directly.
+    """
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(f', "{END}"]')), "array<string>")
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & (F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == END), F.lit(False))
 
 
 def _valid(payloads: DataFrame, feed: str) -> DataFrame:

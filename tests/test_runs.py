@@ -74,8 +74,9 @@ def test_forecast_follows_trend_and_level(spark):
         rows.append(("flat", day, Decimal(10), 10, Decimal(0), Decimal(0), Decimal(0)))
         rows.append(("rising", day, Decimal(10), 2 * (26 - week), Decimal(0), Decimal(0), Decimal(0)))
     sales = normalize_table(spark.createDataFrame(rows, SALES), "sales")
+    products = spark.createDataFrame([("flat", None)], "sku string, launch_date timestamp_ntz")
     params = Params(as_of=as_of, days_back=14)
-    got = {r.sku: r for r in sku_demand_forecast(sales, params, damping=1.0).collect()}
+    got = {r.sku: r for r in sku_demand_forecast(sales, products, params, damping=1.0).collect()}
     assert got["flat"].forecast_units == pytest.approx(20.0) and got["flat"].weekly_trend == pytest.approx(0.0)
     # Held-out truth of the rising series: weeks 27 and 28 sell 54 and 56 units.
     assert got["rising"].forecast_units == pytest.approx(110.0)
