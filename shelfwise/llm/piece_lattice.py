@@ -4,7 +4,9 @@ The pieces that fit a word form a lattice.  A forward Viterbi pass gives the
 best score up to every position; taken as heuristic it is exact, so an A*
 search from the end backwards meets complete segmentations in order of their
 score.  Pieces never run from a word into the next space, so a text's
-segmentations combine those of its words, each solved once per task.
+segmentations combine those of its words.  The forward pass also tells how
+much a word's second best way loses, and only the few words of a text that
+lose least are searched for more.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ CHANGES = "array<struct<score: double, changes: array<struct<start: int, length:
 ENCODED = f"id long, ids array<int>, score double, others {CHANGES}"
 
 Way = tuple[float, tuple[int, ...]]
+#: Score and ids of the best way, and what the second best loses.
+Best = tuple[float, tuple[int, ...], float]
 
 
 class Pieces:
@@ -57,7 +61,41 @@ class Pieces:
         self.longest: dict[str, int] = {}  # by the first two characters
         for name in self.known:
             self.longest[name[:2]] = max(len(name), self.longest.get(name[:2], 0))
-        self.solved: dict[str, list[Way]] = {}
+        self.solved: dict[str, Best] = {}
+
+    def best_way(self, word: str) -> Best:
+        """The best segmentation of a word by the forward pass alone."""
+        size = len(word)
+        best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
+        best[0] = 0.0
+        back: list = [None] * (size + 1)
+        get, longest = self.known.get, self.longest.get
+        for start in range(size):
+            here = best[start]
+            one = get(word[start])
+            if one is None:
+                one = BYTES_SCORE, tuple(self.bytes[b] for b in word[start].encode())
+            end = start + 1
+            while True:
+                if one is not None:
+                    value = here + one[0]
+                    if value > best[end]:
+                        second[end], best[end], back[end] = best[end], value, (start, one[1])
+                    elif value > second[end]:
+                        second[end] = value
+                if end == start + 1:
+                    last = min(size, start + longest(word[start : start + 2], 0))
+                end += 1
+                if end > last:
+                    break
+                one = get(word[start:end])
+        # Another way leaves this one somewhere, and is best from there to the start.
+        ids, loss, at = [], math.inf, size
+        while at:
+            loss = min(loss, best[at] - second[at])
+            at, piece = back[at]
+            ids += [piece] if type(piece) is int else piece[::-1]
+        return best[size], tuple(ids[::-1]), loss
 
     def segment(self, word: str, number: int) -> list[Way]:
         """The ``number`` best segmentations of a word, best first, as (score, ids)."""
@@ -99,17 +137,18 @@ class Pieces:
         if len(solved) > REMEMBERED:
             solved.clear()
         for word in set(words).difference(solved):
-            solved[word] = self.segment(" " + word, number)
+            solved[word] = self.best_way(" " + word)
         ways = [solved[word] for word in words]
-        sizes = [len(way[0][1]) for way in ways]
-        ids = np.fromiter(chain.from_iterable([way[0][1] for way in ways]), np.int32, sum(sizes))
-        score = math.fsum([way[0][0] for way in ways])
-        return ids, score, self._others(ways, sizes, score, number) if number > 1 else []
+        sizes = [len(way[1]) for way in ways]
+        ids = np.fromiter(chain.from_iterable([way[1] for way in ways]), np.int32, sum(sizes))
+        score = math.fsum([way[0] for way in ways])
+        return ids, score, self._others(words, ways, sizes, score, number) if number > 1 else []
 
-    def _others(self, ways: list[list[Way]], sizes: list[int], score: float, number: int) -> list[dict]:
+    def _others(self, words: list[str], best: list[Best], sizes: list[int], score: float, number: int) -> list[dict]:
         """Only the words that lose least by their second way can change in the next best texts."""
-        losses = np.array([way[0][0] - way[1][0] if len(way) > 1 else math.inf for way in ways])
+        losses = np.array([way[2] for way in best])
         few = np.argpartition(losses, number - 2)[: number - 1] if len(losses) >= number else np.arange(len(losses))
+        ways = {at: [best[at][:2], *(w for w in self.segment(" " + words[at], number) if w[1] != best[at][1])] for at in few.tolist()}
         ranked: list[tuple[float, tuple]] = [(0.0, ())]
         for at in sorted(few.tolist()):
             choices = [(ways[at][0][0] - way[0], ((at, rank),) if rank else ()) for rank, way in enumerate(ways[at])]
