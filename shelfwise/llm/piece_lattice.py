@@ -151,7 +151,7 @@ class Pieces:
         ways = {at: [best[at][:2], *(w for w in self.segment(" " + words[at], number) if w[1] != best[at][1])] for at in few.tolist()}
         ranked: list[tuple[float, tuple]] = [(0.0, ())]
         for at in sorted(few.tolist()):
-            choices = [(ways[at][0][0] - way[0], ((at, rank),) if rank else ()) for rank, way in enumerate(ways[at])]
+            choices = [(max(0.0, ways[at][0][0] - way[0]), ((at, rank),) if rank else ()) for rank, way in enumerate(ways[at])]
             ranked = sorted((a + b, x + y) for a, x in ranked for b, y in choices)[:number]
         begin = np.append(0, np.cumsum(sizes))
         return [
