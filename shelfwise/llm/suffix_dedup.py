@@ -10,7 +10,6 @@ that can be equal and carries the answers back.
 
 from __future__ import annotations
 
-import hashlib
 
 import numpy as np
 import pyarrow as pa
