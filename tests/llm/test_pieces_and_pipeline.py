@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,22 @@ def test_best_segmentations_match_all_of_them(model):
         assert all(b"".join(pieces.text[i] for i in ids).decode() == word for _, ids in found)
 
 
+def test_words_solved_together_match_single_searches(model):
+    with open(model, "rb") as file:
+        pieces = Pieces(file.read())
+    rng = random.Random(3)
+    words = ["".join(rng.choice("aehinorst漢é😀.") for _ in range(rng.randint(1, 12))) for _ in range(300)]
+    words = [" " + word for word in (*words, "  ", "no" * 2000, "𝄞" * 400, "reading")]
+    ids, score, loss = pieces.best_ways(pa.array(words, pa.large_string()))
+    for at, word in enumerate(words):
+        best, *second = pieces.segment(word, 2)
+        assert score[at] == pytest.approx(best[0])
+        assert loss[at] == pytest.approx(best[0] - second[0][0] if second else float("inf"), abs=1e-6)
+        assert b"".join(pieces.text[i] for i in ids[at].as_py()).decode() == word
+    only_long, _, _ = pieces.best_ways(pa.array([" " + "no" * 2000], pa.large_string()))
+    assert only_long[0] == ids[words.index(" " + "no" * 2000)]
+
+
 def test_texts_come_back_whole(spark, model):
     rng = random.Random(8)
     alphabet = ["a", "the", " ", "  ", "\n", "\t", "▁", "é", "漢", "😀", "\x00", "<s>", "<0x41>", "."]
