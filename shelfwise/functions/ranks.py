@@ -59,46 +59,60 @@ def _bucket_offsets(counts: DataFrame, by: Sequence[str], count_col: str) -> Dat
     )
 
 
-def with_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Attach rank statistics of ``value`` within each ``by`` group to every row.
+# A value held by more than one in this many rows of its group is joined by broadcast.
+HEAVY_SHARE = 1_000
+
+
+def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rank statistics of each different non-null ``value`` within its ``by`` group.
 
-    Adds ``t`` (rows of the group with this row's value), ``below`` (rows
-    with a smaller value) and ``n`` (non-null rows of the group); all three
-    are null where the value is null.  The mean 1-based rank of the value is
-    ``below + (t + 1) / 2``.  One window pass over (group, bucket) plus a
-    per-bucket count that is combined map-side and broadcast.
+    Columns: ``by...``, the value, ``t`` (rows that have it), ``below`` (rows
+    with a smaller value) and ``n`` (non-null rows of the group).  Rows are
+    counted per value with map-side combining before anything is sorted, so
+    a value shared by most rows is a single row here.
     """
     by = list(by)
-    v = F.col(value)
-    marked = df.withColumn("_b", order_bucket(v))
-    counts = marked.groupBy(*by, "_b").agg(F.count(v).alias("_c"))
-    offsets = _bucket_offsets(counts, by, "_c")
-    inside = Window.partitionBy(*by, "_b").orderBy(v)
-    ties = Window.partitionBy(*by, "_b", value)
-    ranked = (
-        marked.withColumn("_in", F.rank().over(inside) - 1)
-        .withColumn("_t", F.count(F.lit(1)).over(ties))
-        .join(F.broadcast(offsets), [*by, "_b"])
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("t"))
+    counts = counts.withColumn("_b", order_bucket(F.col(value)))
+    earlier = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.withColumn("_in", F.coalesce(F.sum("t").over(earlier), F.lit(0)))
+        .join(F.broadcast(_bucket_offsets(counts, by, "t")), [*by, "_b"])
+        .select(*by, value, "t", (F.col("_off") + F.col("_in")).alias("below"), F.col("_n").alias("n"))
     )
-    known = v.isNotNull()
-    return ranked.withColumns(
-        {
-            "t": F.when(known, F.col("_t")),
-            "below": F.when(known, F.col("_off") + F.col("_in")),
-            "n": F.when(known, F.col("_n")),
-        }
-    ).drop("_b", "_in", "_t", "_off", "_n")
+
+
+def with_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Attach the ``value_ranks`` of its value to every row.
+
+    All three statistics are null where the value is null.  The mean 1-based
+    rank of a value is ``below + (t + 1) / 2``.  A group has fewer than
+    ``HEAVY_SHARE`` heavy values, so those are broadcast; their rows and the
+    null ones are then spread over all tasks of the join with the other values.
+    """
+    keys = [*by, value]
+    ranks = value_ranks(df, value, by)
+    heavy = F.col("t") * HEAVY_SHARE > F.col("n")
+    statistics = F.struct("t", "below", "n")
+    common = ranks.where(heavy).select(*keys, statistics.alias("_heavy"))
+    # 0 for every light value; as a literal it would be optimized out of the join key.
+    other = ranks.where(~heavy).select(*keys, heavy.cast("long").alias("_spread"), statistics.alias("_light"))
+    settled = F.col("_heavy").isNotNull() | F.col(value).isNull()
+    marked = df.join(F.broadcast(common), keys, "left").withColumn("_row", F.monotonically_increasing_id() + 1)
+    joined = marked.withColumn("_spread", F.when(settled, F.col("_row")).otherwise(0)).join(other, [*keys, "_spread"], "left")
+    found = F.coalesce("_heavy", "_light")
+    return joined.select(*df.columns, *[found[name].alias(name) for name in ("t", "below", "n")])
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation, one row per (group, p).
 
     The p quantile of m sorted values v is v[k] + (p(m-1) - k)(v[k+1] - v[k])
-    with k = floor(p(m-1)).  Order statistics are read off ``with_ranks``, so
+    with k = floor(p(m-1)).  Order statistics are read off ``value_ranks``, so
     no task ever holds a whole group.  Columns: ``by...``, ``p``, ``q``.
     """
     by = list(by)
-    ranks = with_ranks(df.select(*by, value), value, by).where(F.col(value).isNotNull())
+    ranks = value_ranks(df, value, by)
     # Decimals keep p(m-1) exact: 0.7 * 90 is 63, not a hair below it.
     exact = [F.struct(F.lit(float(x)).alias("p"), F.lit(Decimal(str(x))).cast("decimal(18,9)").alias("_p")) for x in probs]
     r = ranks.select("*", F.explode(F.array(*exact)).alias("_at")).select("*", "_at.p", "_at._p")

@@ -46,14 +46,12 @@ def minhash_bands(members: DataFrame, basket: str, item: str) -> DataFrame:
     Minimums are plain aggregates (combined map-side), so an item with a
     huge basket set costs no single task more than its share of rows.
     """
-    k = BANDS * ROWS
-    hashed = members.select(item, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("i"), F.col(basket)).select(
-        item, "i", F.xxhash64(F.col(basket), F.col("i")).alias("h")
-    )
-    mins = hashed.groupBy(item, "i").agg(F.min("h").alias("h"))
-    return mins.groupBy(item, F.floor(F.col("i") / ROWS).alias("band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "h")))).alias("bucket")
-    )
+    mins = members.groupBy(item).agg(*[F.min(F.xxhash64(F.col(basket), F.lit(i))).alias(f"h{i}") for i in range(BANDS * ROWS)])
+    bands = [
+        F.struct(F.lit(band).alias("band"), F.xxhash64(*[f"h{band * ROWS + row}" for row in range(ROWS)]).alias("bucket"))
+        for band in range(BANDS)
+    ]
+    return mins.select(item, F.inline(F.array(*bands)))
 
 
 def approx_customer_overlap(purchases: DataFrame, min_overlap: float = 0.8) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -32,6 +33,19 @@ def test_ranks_match_brute_force(spark, values):
         assert got[i] == want
 
 
+def test_rows_of_one_common_value_are_spread(spark, request):
+    for key, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.enabled", "false")):
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        request.addfinalizer(partial(spark.conf.set, key, before))
+    df = spark.range(6000).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).cast("double").alias("v"))
+    got = with_ranks(df, "v").withColumn("task", F.spark_partition_id()).toPandas()
+    common, others = got[got.v == 0], got[got.v > 0]
+    assert len(common) == 3000 and set(zip(common.t, common.below, common.n)) == {(3000, 0, 6000)}
+    assert len(others) == 3000 and (others.below == others.v).all() and (others.t == 1).all()
+    assert common.task.value_counts().max() < 1000
+
+
 def test_exact_quantiles_match_numpy(spark, values):
     df = spark.createDataFrame(values, "g string, v double")
     probs = [0.0, 0.2, 0.5, 0.7, 0.75, 0.9, 1.0]
