@@ -9,7 +9,8 @@ DataFrame (shared intermediate tables are checkpointed on the way).
 Run parameters come from the session: ``spark.shelfwise.asOf`` (default
 2026-01-01 00:00:00, the close of the reviewed sales year),
 ``spark.shelfwise.daysBack`` (default 90) and ``spark.shelfwise.source``
-(default ``demo``, the flat tables).
+(default ``demo``, the flat tables).  ``THRESHOLDS`` lists the settings that
+change an analysis threshold.
 """
 
 from __future__ import annotations
@@ -27,6 +28,16 @@ from shelfwise.operators import margin, quality
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
 
+#: Session settings of the analysis thresholds, and the parameter that each one sets.
+THRESHOLDS = {
+    "spark.shelfwise.zombiePercentile": ("zombie_percentile", int),
+    "spark.shelfwise.slowDays": ("slow_days", int),
+    "spark.shelfwise.overlapThreshold": ("overlap_threshold", float),
+    "spark.shelfwise.bundleThreshold": ("bundle_threshold", float),
+    "spark.shelfwise.launchWindows": ("launch_windows", lambda text: tuple(int(days) for days in text.split(","))),
+}
+
+
 def run_params(spark: SparkSession, **overrides) -> Params:
     """Parameters of a run, read from the session configuration."""
     conf = spark.conf
@@ -36,7 +47,8 @@ def run_params(spark: SparkSession, **overrides) -> Params:
         days_back=int(conf.get("spark.shelfwise.daysBack", "90")),
         source=conf.get("spark.shelfwise.source", "demo"),
     )
-    return p.with_(**overrides) if overrides else p
+    given = {name: read(conf.get(key)) for key, (name, read) in THRESHOLDS.items() if conf.get(key, None) is not None}
+    return p.with_(**given | overrides)
 
 
 def _analysis(spark: SparkSession, folder: str, params: Params | None = None) -> Analysis:
@@ -163,6 +175,46 @@ def multi_period_margin(spark: SparkSession, folder: str, periods=(30, 90, 365))
     return margin.multi_period_margin(raw.sales, inventory, products, base, periods)
 
 
+def margin_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Contribution margin per SKU and month over the sales year."""
+    inventory, products = stock_snapshot(spark, folder), catalogue_dimension(spark, folder)
+    return margin.margin_trend(read_flat(spark, folder, "sales"), inventory, products, run_params(spark))
+
+
+def channel_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Contribution margin per SKU in the flat sales lines and in each storefront."""
+    channels = {
+        "demo": period_sales(spark, folder),
+        "shopify": shopify_sales(spark, folder),
+        "woocommerce": woo_sales(spark, folder),
+    }
+    return margin.channel_margin(channels, stock_snapshot(spark, folder), catalogue_dimension(spark, folder), run_params(spark))
+
+
+def launch_window_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Launch-window sales over the full sales history."""
+    from shelfwise.operators.launches import launch_window_history as run
+
+    return run(read_flat(spark, folder, "sales"), catalogue_dimension(spark, folder), run_params(spark))
+
+
+def reorder_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Products worth restocking that will soon sell out."""
+    from shelfwise.operators.velocity import reorder_plan as run
+
+    a = _analysis(spark, folder)
+    tables = (a[name] for name in ("zombie_skus", "money_losers"))
+    return run(a["sales_velocity"], a["days_of_supply"], a.inputs.products, *tables, a.params)
+
+
+def sessionless_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-viewed pairs found without using session ids."""
+    from shelfwise.operators.bundles import sessionless_bundles as run
+
+    a = _analysis(spark, folder)
+    return run(a.inputs.views, a["sku_sales_rollup"], a.params)
+
+
 # Storefront payloads -----------------------------------------------------------
 
 def _payloads(spark: SparkSession, folder: str, platform: str) -> DataFrame:

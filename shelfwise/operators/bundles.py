@@ -126,3 +126,25 @@ def bundle_actions(potential: DataFrame, summary: DataFrame, opportunities: Data
     all_rows = headline.unionByName(rows)
     seq = F.row_number().over(Window.orderBy("order")).cast("int")
     return all_rows.select(seq.alias("seq"), "type", "priority", "skus", "action", "impact", "details")
+
+
+def sessionless_bundles(views: DataFrame, rollup: DataFrame, params: Params) -> DataFrame:
+    """Co-viewed SKU pairs of a view table without session ids.
+
+    Rows with the same exact time and visitor count stand in for a session.
+    """
+    stand_in = F.struct("date", F.coalesce("unique_visitors", F.lit(0)).alias("visitors"))
+    affinity = coview_affinity(view_sessions(views.withColumn("session_id", stand_in)))
+    revenue = [rollup.select(F.col("sku").alias(f"sku{n}"), F.col("revenue").alias(f"revenue{n}")) for n in (1, 2)]
+    return (
+        affinity.join(revenue[0], "sku1", "left")
+        .join(revenue[1], "sku2", "left")
+        .select(
+            "sku1",
+            "sku2",
+            "co_views",
+            "correlation",
+            money(F.col("revenue1") + F.col("revenue2")).alias("combined_revenue"),
+            (F.col("correlation") >= params.bundle_threshold).alias("is_opportunity"),
+        )
+    )

@@ -26,16 +26,27 @@ def new_products(products: DataFrame, params: Params) -> DataFrame:
 
 
 def launch_window_sales(sales: DataFrame, products: DataFrame, params: Params) -> DataFrame:
-    """Revenue and units per SKU within each launch window (cumulative, w + 1 days).
+    """Revenue and units per SKU within each launch window (cumulative, w + 1 days) from the period's sales."""
+    # No other launch has a window day in the period, so the rest never reaches the join.
+    first = params.period_start - timedelta(days=max(params.launch_windows) + 1)
+    return _window_sales(sales, products.where(F.col("launch_date") >= ts_lit(first)), params)
+
 
-    Sales are pre-aggregated per SKU and launch age in days before the
+def launch_window_history(sales: DataFrame, products: DataFrame, params: Params) -> DataFrame:
+    """``launch_window_sales`` over all sales up to ``as_of``, however old.
+
+    Launches early in the analysis period or before it are not under-counted.
+    """
+    return _window_sales(sales.where(F.col("date") <= ts_lit(params.as_of)), products, params)
+
+
+def _window_sales(sales: DataFrame, products: DataFrame, params: Params) -> DataFrame:
+    """Sales are pre-aggregated per SKU and launch age in days before the
     windows are applied, so a hot SKU is combined map-side and the window
     expansion multiplies only the (SKU, age) rows.
     """
     longest = max(params.launch_windows)
-    # No other launch has a window day in the period, so the rest never reaches the join.
-    first = params.period_start - timedelta(days=longest + 1)
-    launches = products.where(F.col("launch_date").between(ts_lit(first), ts_lit(params.as_of))).select("sku", "launch_date")
+    launches = products.where(F.col("launch_date") <= ts_lit(params.as_of)).select("sku", "launch_date")
     by_age = (
         sales.where(F.col("sku").isNotNull())
         .join(launches, "sku")

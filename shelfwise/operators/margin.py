@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.exprs import dec_lit, fmt_money, money, money_times_count, ratio
+from shelfwise.functions.exprs import dec_lit, fmt_money, money, money_times_count, ratio, ts_lit
 from shelfwise.functions.ranks import exact_quantiles, with_positions, with_ranks
+from shelfwise.operators.rollup import sku_sales_rollup
 from shelfwise.params import Params
-from shelfwise.schemas import MONEY
+from shelfwise.schemas import MONEY, SALES
+
 
 def _zero():
     return F.lit(0).cast(MONEY)
@@ -208,11 +213,6 @@ def multi_period_margin(
     ``len(periods)`` copies) and one ``groupBy(days_back, sku)`` rolls all
     periods up together, instead of scanning the sales once per period.
     """
-    from datetime import timedelta
-
-    from shelfwise.functions.exprs import ts_lit
-    from shelfwise.operators.rollup import sku_sales_rollup
-
     longest = params.as_of - timedelta(days=max(periods))
     starts = F.array(
         *[F.struct(F.lit(d).alias("d"), ts_lit(params.as_of - timedelta(days=d)).alias("start")) for d in periods]
@@ -223,3 +223,50 @@ def multi_period_margin(
     rollup = sku_sales_rollup(tagged, keys=("days_back",))
     cm = contribution_margin(rollup, inventory, products, params, keys=("days_back",))
     return cm.select("days_back", "sku", "revenue", "units", "contribution_margin", "contribution_margin_pct")
+
+
+def margin_trend(sales: DataFrame, inventory: DataFrame, products: DataFrame, params: Params) -> DataFrame:
+    """Contribution margin per SKU and calendar month over the year before ``as_of``.
+
+    ``losing_months`` is the length of the run of losing months that ends with
+    the row's month, counting only months with sales; it tells a steady money
+    loser from a recent one.  The window holds at most 13 rows per SKU.
+    """
+    end = ts_lit(params.as_of)
+    year = sales.where((F.col("date") >= end - F.make_ym_interval(F.lit(1))) & (F.col("date") < end))
+    rollup = sku_sales_rollup(year.withColumn("month", F.trunc("date", "month")), keys=("month",))
+    months = contribution_margin(rollup, inventory, products, params, keys=("month",))
+    so_far = Window.partitionBy("sku").orderBy("month")
+    number = F.row_number().over(so_far)
+    last_good = F.max(F.when(F.col("contribution_margin") >= 0, F.col("_number"))).over(so_far)
+    return months.withColumn("_number", number).select(
+        "sku",
+        "month",
+        "revenue",
+        "units",
+        "contribution_margin",
+        "contribution_margin_pct",
+        (F.col("_number") - F.coalesce(last_good, F.lit(0))).cast("bigint").alias("losing_months"),
+    )
+
+
+def channel_margin(channels: dict[str, DataFrame], inventory: DataFrame, products: DataFrame, params: Params) -> DataFrame:
+    """Contribution margin per sales channel and SKU, with the channel's share of the SKU's revenue.
+
+    ``channels`` names the sales lines of each channel.  Costs come from the
+    one stock table, since storefront payloads hold none.
+    """
+    columns = [f.name for f in SALES.fields]
+    tagged = [lines.select(F.lit(name).alias("channel"), *columns) for name, lines in channels.items()]
+    rollup = sku_sales_rollup(reduce(DataFrame.unionByName, tagged), keys=("channel",))
+    margins = contribution_margin(rollup, inventory, products, params, keys=("channel",))
+    total = F.sum("revenue").over(Window.partitionBy("sku"))  # one row per channel
+    return margins.select(
+        "channel",
+        "sku",
+        "revenue",
+        "units",
+        "contribution_margin",
+        "contribution_margin_pct",
+        ratio("revenue", total).alias("revenue_share"),
+    )

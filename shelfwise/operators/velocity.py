@@ -147,3 +147,34 @@ def _number(rows: DataFrame) -> DataFrame:
 
     seq = F.row_number().over(Window.orderBy("order")).cast("int")
     return rows.select(seq.alias("seq"), "type", "priority", "skus", "action", "impact", "details")
+
+
+def reorder_plan(
+    velocity: DataFrame, supply: DataFrame, products: DataFrame, zombies: DataFrame, losers: DataFrame, params: Params
+) -> DataFrame:
+    """Catalogue products worth restocking that sell out within ``params.fast_days``, with units and cost.
+
+    Discontinuation candidates and money losers are left out.  The order
+    lifts stock to as many days of supply as the analysis period has; both
+    limits are compared in whole numbers, so rounding never moves a SKU.
+    """
+    needed = F.col("units") * params.days_back
+    soon = F.col("quantity_on_hand") * F.col("span_days") < F.col("units") * params.fast_days
+    target = F.expr("(_needed + span_days - 1) div span_days")
+    return (
+        velocity.where((F.col("units") > 0) & soon)
+        .join(products.select("sku"), "sku", "left_semi")
+        .join(zombies.select("sku"), "sku", "left_anti")
+        .join(losers.select("sku"), "sku", "left_anti")
+        .join(supply.select("sku", "days_of_supply"), "sku")
+        .withColumn("_needed", needed)
+        .withColumn("reorder_units", (target - F.col("quantity_on_hand")).cast("bigint"))
+        .select(
+            "sku",
+            "product_name",
+            "quantity_on_hand",
+            "days_of_supply",
+            "reorder_units",
+            money_times_count("cost_per_unit", "reorder_units").alias("reorder_cost"),
+        )
+    )

@@ -28,6 +28,8 @@ class Params:
     annualization: int = 12
     # Slow movers: days of supply from which stock counts as slow.
     slow_days: int = 180
+    # Restocking: days of supply under which a product is about to sell out.
+    fast_days: int = 30
     # Cannibalization: Jaccard overlap of buyer sets from which a pair is flagged.
     overlap_threshold: float = 0.85
     consolidation_saving: Decimal = Decimal("0.20")

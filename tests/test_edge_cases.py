@@ -8,11 +8,16 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ranks import exact_quantiles
+from shelfwise.jobs import run_params
 from shelfwise.operators.forecast import sku_demand_forecast
+from shelfwise.operators.margin import channel_margin, contribution_margin, margin_trend
+from shelfwise.operators.rollup import sku_sales_rollup
 from shelfwise.params import Params
 from shelfwise.plans.run import result_export
+from shelfwise.schemas import MONEY, SALES
 from shelfwise.sources.flat import normalize_table, product_dimension
 from shelfwise.sources.storefront import is_json_object
+from tests.fixtures import golden
 
 
 def test_quantile_position_is_exact(spark):
@@ -71,3 +76,37 @@ def test_export_tells_null_from_empty_arrays(spark, monkeypatch, scratch):
     real = DataFrameReader.load
     monkeypatch.setattr(DataFrameReader, "load", lambda self, path: real(self, f"{scratch}/changed"))
     assert not result_export(Run(t=table), f"{scratch}/wrong").first().same
+
+
+def test_channels_are_separate_and_shares_sum_to_one(spark):
+    inputs, params = golden(spark)
+    shop = inputs.sales.where("sku = 'A'").limit(1).withColumn("revenue", F.lit(Decimal(100)).cast(MONEY))
+    got = channel_margin({"flat": inputs.sales, "shop": shop}, inputs.inventory, inputs.products, params).collect()
+    alone = contribution_margin(sku_sales_rollup(inputs.sales), inputs.inventory, inputs.products, params).collect()
+    flat = {r.sku: (r.revenue, r.contribution_margin) for r in got if r.channel == "flat"}
+    assert flat == {r.sku: (r.revenue, r.contribution_margin) for r in alone}
+    assert {(r.channel, r.sku): r.revenue_share for r in got if r.sku in "AB"} == {
+        ("flat", "A"): pytest.approx(0.9),
+        ("shop", "A"): pytest.approx(0.1),
+        ("flat", "B"): 1.0,
+    }
+
+
+def test_losing_months_count_back_to_the_last_good_one(spark):
+    earned = {1: -1, 2: 5, 4: -2, 5: -3, 7: 0, 9: -4}  # months without sales don't break a run
+    rows = [("A", datetime(2025, month, 3), Decimal(money), 1, Decimal(0), Decimal(0), Decimal(0)) for month, money in earned.items()]
+    inputs, params = golden(spark)
+    trend = margin_trend(spark.createDataFrame(rows, SALES), inputs.inventory.limit(0), inputs.products, params.with_(as_of=datetime(2026, 1, 1)))
+    assert {r.month.month: r.losing_months for r in trend.collect()} == {1: 1, 2: 0, 4: 1, 5: 2, 7: 0, 9: 1}
+
+
+def test_thresholds_are_session_settings(spark):
+    spark.conf.set("spark.shelfwise.slowDays", "120")
+    spark.conf.set("spark.shelfwise.launchWindows", "30,60")
+    try:
+        params = run_params(spark, bundle_threshold=0.5)
+    finally:
+        spark.conf.unset("spark.shelfwise.slowDays")
+        spark.conf.unset("spark.shelfwise.launchWindows")
+    assert (params.slow_days, params.launch_windows, params.bundle_threshold) == (120, (30, 60), 0.5)
+    assert run_params(spark).slow_days == 180

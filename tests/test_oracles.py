@@ -1,4 +1,4 @@
-"""Each query with reference SQL matches it on the sf0.01 tables."""
+"""Each query with reference SQL matches it on the sf0.01 tables, and on a copy with nulls and repeated rows."""
 
 import duckdb
 import pytest
@@ -22,23 +22,24 @@ JOB_NAMES = {
 QUERIES = sorted(oracle_queries())
 
 
-@pytest.fixture(scope="module")
-def sf01(data_root):
-    return f"{data_root}/sf0.01"
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")
-def duck(sf01):
+def duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, sf01, duck, name):
+def test_query_matches_reference_sql(spark, folder, duck, name):
     job = getattr(jobs, JOB_NAMES.get(name, name))
-    df = job(spark, sf01)
+    df = job(spark, folder)
     expected = duck.execute(oracle_queries()[name])
     exp_cols = [d[0] for d in expected.description]
     exp_rows = expected.fetchall()
