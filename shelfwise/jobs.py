@@ -215,6 +215,14 @@ def sessionless_bundles(spark: SparkSession, folder: str) -> DataFrame:
     return run(a.inputs.views, a["sku_sales_rollup"], a.params)
 
 
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged items and money at several settings of each analysis threshold."""
+    from shelfwise.plans.sweep import threshold_sweep as run
+
+    params = run_params(spark)
+    return run(flat.period_scan(spark, folder, params), params)
+
+
 # Storefront payloads -----------------------------------------------------------
 
 def _payloads(spark: SparkSession, folder: str, platform: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from shelfwise import jobs
 from shelfwise.plans.analysis import analyze
+from shelfwise.plans.sweep import threshold_sweep
 from shelfwise.sources import flat
 
 CHECKED = [
@@ -48,3 +49,21 @@ def test_period_filter_and_pruning_reach_the_scan(analysis, capsys):
     assert "ReadSchema: struct<sku:string,date:timestamp_ntz,revenue:" in text
     narrow = plan_text(analysis.inputs.sales.select("sku", "units"), capsys)
     assert "ReadSchema: struct<sku:string,date:timestamp_ntz,units:bigint>" in narrow
+
+
+def test_sweep_holds_the_default_run(spark, data_root):
+    params = jobs.run_params(spark)
+    inputs = flat.period_scan(spark, f"{data_root}/sf0.001", params)
+    rows = {(r.threshold, r.value): (r.items, r.amount) for r in threshold_sweep(inputs, params).collect()}
+    assert len(rows) == 19
+    default = analyze(inputs, params)
+    for key, name, amount in (
+        (("zombie_percentile", 20), "zombie_skus", "working_capital"),
+        (("slow_days", 180), "slow_movers", "inventory_value"),
+        (("overlap_threshold", 0.85), "cannibalization_pairs", "revenue_at_risk"),
+        (("bundle_threshold", 0.7), "bundle_potential", "potential_revenue"),
+    ):
+        found = [r[amount] or 0 for r in default[name].collect()]
+        assert rows[key] == (len(found), sum(found)), key
+    assert rows["launch_windows", 90][0] == default["launch_underperformers"].count()
+    assert [rows["zombie_percentile", p][0] for p in (5, 10, 20, 30)] == sorted(rows["zombie_percentile", p][0] for p in (5, 10, 20, 30))
