@@ -1,17 +1,20 @@
 """Documents that share most of their word n-grams, by a chosen-path similarity join.
 
 A document is the set of its five-word sequences, sketched by minhash values
-that serve as sampled tokens.  Each run splits all documents on tokens chosen
-by a shared hash: similar sets are likely to choose one in common and land in
-the same bucket (Christiani, Pagh and Sivertsen, "Scalable and Robust Set
-Similarity Join", 2018).  Crowded buckets are split again on further tokens,
-small ones compared by their sketches.  Runs repeat until a pair at the
-threshold is missed less than once in a thousand times.  What this links is
-then compared exactly, on the whole sets.
+that serve as sampled tokens.  Each run splits all documents on one token:
+similar sets are likely to have it in common and land in the same bucket.
+Crowded buckets are split again on further tokens, along several paths
+(compare Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity
+Join", 2018), small ones compared by their sketches.  There are as many runs as
+it takes to miss a pair at the threshold less than once in a thousand times,
+even if all its buckets are crowded up to the last split.  (Below a threshold
+of 0.8 the runs have to share tokens, and such pairs are missed more often.)
+What this links is then compared exactly, on the whole sets.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -29,6 +32,12 @@ TOKENS = 64
 #: Splits of a crowded bucket, and the size up to which a bucket is compared at once.
 DEPTH, CROWDED = 4, 500
 MISSED = 1e-3
+#: Paths on which a run goes on from its first bucket if that is crowded, and the tokens that a run uses on all of them.
+PATHS = 3
+RUN_TOKENS = 1 + PATHS * (DEPTH - 1)
+#: Tokens that splits use: enough for six runs without a common one, and a prime, so that more runs combine them anew.
+PLACES = 61
+PLACE_BITS = np.uint64(63)
 #: Documents compared at a time when whole sets are.
 SET_BLOCK = 1000
 TEXTS = 256
@@ -61,12 +70,23 @@ def sketches(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out
 
 
-def split(paths: np.ndarray, tokens: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Extend each path by the tokens that its hash chooses: the rows they come from and the longer paths."""
-    place = np.arange(1, TOKENS + 1, dtype=np.uint64) << np.uint64(32)
-    hashed = mix((paths[:, None] * np.uint64(BASE)) ^ mix(tokens.astype(np.uint64) | place))
-    rows, columns = np.nonzero((hashed >> np.uint64(32)) < np.uint64(2**32 / (threshold * TOKENS)))
-    return rows, mix(hashed[rows, columns] + np.uint64(1))
+def runs_needed(threshold: float) -> int:
+    """How many runs miss a pair at the threshold with a chance of at most MISSED, however crowded its buckets are."""
+    missed = 1 - threshold * (1 - (1 - threshold ** (DEPTH - 1)) ** PATHS)
+    return next(n for n in itertools.count(1) if missed**n <= MISSED)
+
+
+def split(paths: np.ndarray, tokens: np.ndarray, ways: int, apart: int) -> tuple[np.ndarray, np.ndarray]:
+    """Extend each path by one token in each of ``ways`` ways: the rows they come from and the longer paths.
+
+    The lowest bits of a path say which token is next; those of two ways lie ``apart``.
+    """
+    rows = np.repeat(np.arange(len(paths)), ways)
+    way = np.tile(np.arange(ways, dtype=np.uint64), len(paths))
+    place = ((paths[rows] & PLACE_BITS) + way * np.uint64(apart)) % np.uint64(PLACES)
+    token = tokens[rows, place.astype(np.int64)].astype(np.uint64)
+    hashed = mix(mix((paths[rows] * np.uint64(BASE)) ^ mix(token | ((way + np.uint64(1)) << np.uint64(32)))) + np.uint64(1))
+    return rows, (hashed & ~PLACE_BITS) | ((place + np.uint64(1)) % np.uint64(PLACES))
 
 
 def jaccard_at_least(threshold: float, left: list[bytes], right: list[bytes]) -> np.ndarray:
@@ -124,22 +144,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     """Edges (id, label) that connect whatever the runs find alike."""
-    runs = math.ceil(-math.log(MISSED))  # a run misses a pair at the threshold with chance 1/e
+    runs = runs_needed(threshold)
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in range(runs):
-                yield _extended(batch, np.full(batch.num_rows, run + 1, np.uint64))
+            yield _extended(batch, np.zeros(batch.num_rows, np.uint64), runs, RUN_TOKENS)
+
+    def fork(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _extended(batch, batch["group"].to_numpy().view(np.uint64), PATHS, DEPTH - 1)
 
     def further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _extended(batch, batch["group"].to_numpy().view(np.uint64))
+            yield _extended(batch, batch["group"].to_numpy().view(np.uint64), 1, 1)
 
-    def _extended(batch: pa.RecordBatch, paths: np.ndarray) -> pa.RecordBatch:
+    def _extended(batch: pa.RecordBatch, paths: np.ndarray, ways: int, apart: int) -> pa.RecordBatch:
         tokens = np.frombuffer(b"".join(batch["item"].to_pylist()), np.uint32).reshape(-1, TOKENS)
-        rows, longer = split(paths, tokens, threshold)
-        part = batch.take(pa.array(rows))
-        return pa.RecordBatch.from_arrays([pa.array(longer.view(np.int64)), part["id"], part["weight"]], ["group", "id", "weight"])
+        rows, longer = split(paths, tokens, ways, apart)
+        return pa.RecordBatch.from_arrays([pa.array(longer.view(np.int64)), *(batch[c].take(pa.array(rows)) for c in ("id", "weight"))], ["group", "id", "weight"])
 
     schema = "group long, id long, weight long"
     items = texts.select("id", "item")
@@ -153,7 +175,7 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
             break
         bucketed = bucketed.join(crowded, "group", "left_semi")
         if depth < DEPTH - 1:
-            bucketed = cut_lineage(bucketed.join(items, "id").mapInArrow(further, schema))
+            bucketed = cut_lineage(bucketed.join(items, "id").mapInArrow(further if depth else fork, schema))
         else:  # these share several sampled tokens; the exact comparison tells them apart
             centres = bucketed.groupBy("group").agg(F.min("id").alias("label"))
             found.append(bucketed.join(centres, "group").select("id", "label"))

@@ -65,3 +65,17 @@ def test_documents_match_all_pairs(spark, monkeypatch):
     odd = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (4, "a b c"), (4, "a b c"), (5, None)], "doc_id long, text string")
     assert sorted(r.doc_id or 0 for r in keep_one_of_similar(odd).collect()) == [0, 3, 5]
     assert link_similar_documents(df.where("false")).count() == 0
+
+
+def test_pairs_made_of_common_lines_are_found(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWDED", 12)
+    rng = random.Random(12)
+    lines = [" ".join(f"w{rng.randint(0, 9999)}" for _ in range(40)) for _ in range(65)]
+    texts = []
+    for _ in range(300):  # every line is in a third of the texts, and only the two of a pair share most of theirs
+        own = sorted(rng.sample(range(65), 31))
+        texts += [" ".join(lines[i] for i in own[:28] + own[a:b]) for a, b in ((28, 30), (30, 31))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_links, r.class_id) for r in link_similar_documents(df).collect()}
+    missed = [i for i in got if got[i] != (1, i - i % 2)]
+    assert len(missed) <= 2, missed
