@@ -69,20 +69,20 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = 300, landmarks: int = 240, ridge: float = 1e-3) -> LanguageModel:
-    """Learn from at most ``per_language`` whole texts of each language.
+    """Learn from at most ``per_language`` different whole texts of each language.
 
-    The texts are chosen by their hashes, so the sample is the same on every
+    Copies of a text count once.  The texts are chosen by their hashes, so the sample is the same on every
     run.  It is the only part of the corpus that reaches Spark's
     driver.  Rows with a null text or language are ignored.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("text").alias("n")).collect()}
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((FEATURES, 1), np.float32))
     # About four times as many as needed, by hash, so that the sort below stays small however large the corpus is.
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, 4 * per_language / n) * HASH_RANGE))])
-    few = rows.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < share[F.col("lang")])
+    few = rows.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < share[F.col("lang")]).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(1))))
     sample = few.withColumn("place", place).where(F.col("place") <= per_language).orderBy("place", "lang").toArrow()
     data, offsets = text_bytes(sample["text"])

@@ -93,6 +93,15 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.lang_pred for r in predict_languages(taught, none).collect()} == {"und"}
 
 
+def test_copies_do_not_change_what_is_learned(spark):
+    # Made-up sentences in two invented languages.
+    taught = spark.createDataFrame([("aa", "lala lola"), ("aa", "lo la li"), ("bb", "kikki kokk"), ("bb", "kok kek")], "lang string, text string")
+    copies = taught.crossJoin(spark.range(3000)).select("lang", "text")
+    once, often = fit_languages(taught), fit_languages(copies)
+    assert once.languages == often.languages == ["aa", "bb"]
+    assert np.allclose(once.weights, often.weights)
+
+
 def test_longest_rule_then_list_decides(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "com", "/de/")]
     cases = {
