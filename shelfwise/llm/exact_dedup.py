@@ -3,12 +3,15 @@
 Texts are cut into blocks of a fixed size.  Sorting gives equal blocks equal
 integer names; then neighbouring names are paired and the pairs named in the
 same way, until each document has one name.  Names come from comparing the
-contents themselves, so two documents share one only if they are equal.
+contents themselves, so two documents with equally many pairings share one
+only if they are equal.
 Everything is built-in SQL functions, and the text moves once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,24 +60,31 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts the row with the largest id stays, of several with that id any one,
     and a null id is smaller than all others.  Columns: the id, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256``.
+
+    Texts can be of any length: names are stored after every pairing, so the
+    plan is no larger for long texts, and a text leaves as soon as it has one
+    name.  Texts of one block, which most are, are named once.
     """
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).alias("id"), data.alias("data"))
-    count, longest = rows.agg(F.count(F.lit(1)), F.max(F.length("data"))).first()
     last = F.greatest(F.ceil(F.length("data") / BLOCK_BYTES), F.lit(1)) - 1
+    count = rows.agg(F.sum(last + 1)).first()[0] or 0
     blocks = F.transform(F.sequence(F.lit(0), last.cast("int")), lambda i: F.substring("data", i * BLOCK_BYTES + 1, F.lit(BLOCK_BYTES)))
-    numbered = rows.select("id", "data", F.monotonically_increasing_id().alias("row"), F.unhex(F.sha2("data", 256)).alias("sha"))
-    named = integer_names(numbered.select("id", "row", "sha", F.posexplode(blocks).alias("at", "block")), "block", F.col("row"), count)
-    blocks_left = -(-(longest or 0) // BLOCK_BYTES)
-    while blocks_left > 1:
+    numbered = rows.select("id", "data", last.alias("last"), F.monotonically_increasing_id().alias("row"), F.unhex(F.sha2("data", 256)).alias("sha"))
+    # Stored: row numbers must stay the same however often a task is repeated.
+    level = cut_lineage(integer_names(numbered.select("id", "row", "sha", "last", F.posexplode(blocks).alias("at", "block")), "block", F.col("row"), count))
+    depth = 0
+    settled = [level.where("last = 0").select("id", "row", "sha", F.lit(depth).alias("depth"), "name")]
+    while not (open_texts := level.where("last > 0")).isEmpty():
         half = lambda side: F.max(F.when(F.col("at") % 2 == side, F.col("name")))
-        pairs = named.groupBy("id", "row", "sha", F.floor(F.col("at") / 2).alias("at")).agg(F.struct(half(0), half(1)).alias("pair"))
-        named = integer_names(pairs, "pair", F.col("row"), count)
-        blocks_left = -(-blocks_left // 2)
-    # Stored once: the names decide both which row stays and what the others are told.
-    stored = cut_lineage(named.select("id", "row", "sha", "name"))
-    groups = stored.groupBy("name").agg(F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    return stored.join(groups, "name").select(
+        up = [F.floor(F.col(c) / 2).cast("int").alias(c) for c in ("last", "at")]
+        pairs = open_texts.groupBy("id", "row", "sha", *up).agg(F.struct(half(0), half(1)).alias("pair"))
+        level, depth = cut_lineage(integer_names(pairs, "pair", F.col("row"), open_texts.count())), depth + 1
+        settled.append(level.where("last = 0").select("id", "row", "sha", F.lit(depth).alias("depth"), "name"))
+    named = reduce(DataFrame.unionByName, settled)
+    # Stored too, so that the rows of a very common text can be split over several tasks of the join.
+    groups = cut_lineage(named.groupBy("depth", "name").agg(F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")))
+    return named.join(groups, ["depth", "name"]).select(
         F.col("id").alias(id_col),
         F.col("keep.id").alias("keep_id"),
         "group_size",

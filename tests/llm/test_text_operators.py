@@ -36,6 +36,15 @@ def test_exact_groups(spark, monkeypatch, block):
     assert all(r.kept == (r.keep_id == r.doc_id) for r in got)
 
 
+def test_very_long_texts(spark):
+    # Texts of up to 5 MB, equal but for their last letter, and one that continues another.
+    long = "made up words " * 370_000
+    pool = ["", "short", long, long + "a", long + "b", long[: 32768 * 3], long[: 32768 * 4]]
+    rows = [(i, pool[i % len(pool)]) for i in range(2 * len(pool))]
+    got = exact_groups(spark.createDataFrame(rows, DOCS).repartition(4)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in got} == groups_by_hand(rows)
+
+
 def test_frequent_text_is_named_in_pieces(spark):
     rows = [(i, "same" if i % 3 else f"own {i}") for i in range(6000)]
     got = exact_groups(spark.createDataFrame(rows, DOCS).repartition(5)).collect()
