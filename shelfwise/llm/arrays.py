@@ -137,3 +137,13 @@ def _last_start(table: pa.Table, keys: list[str]) -> int:
         column = table[key].combine_chunks().to_numpy(zero_copy_only=False)
         start = max(start, int(np.flatnonzero(np.append(True, column[1:] != column[:-1]))[-1]))
     return start
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices with about ``size`` bytes of text each, one text at least."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(lengths) - lengths) // size
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))[: batch.num_rows]
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows], strict=True):
+            yield batch.slice(start, end - start)

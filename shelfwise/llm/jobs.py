@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.chat_format import format_conversations, read_back
 from shelfwise.llm.exact_dedup import exact_groups
+from shelfwise.llm.fill_middle import fill_in_middle, original_text
 from shelfwise.llm.jaccard_join import link_similar_documents
 from shelfwise.llm.language_id import fit_languages, predict_languages
 from shelfwise.llm.packing import pack_documents
@@ -88,3 +89,17 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = tokenizer_file("piece_bpe_32k.model")
     encoded = encode_pieces(_table(spark, folder, "documents"), model, number=3)
     return decode_pieces(encoded, model).withColumn("text", F.sha2("text", 256)).withColumnRenamed("text", "decoded_sha256")
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(), 256).alias("restored_sha256"),
+    )
