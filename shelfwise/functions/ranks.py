@@ -136,6 +136,7 @@ def with_positions(
     lead: Column,
     by: Sequence[str] = (),
     name: str = "position",
+    kind: str = "int",
 ) -> DataFrame:
     """Add 1-based ``name`` numbering rows by ``order`` within each ``by`` group.
 
@@ -146,11 +147,12 @@ def with_positions(
     stored once (so a retried task cannot move a row to another range), and
     each range adds the running count of the ranges before it.  With groups,
     ``lead`` (a numeric expression non-decreasing along ``order``) splits each
-    group into value buckets instead.
+    group into value buckets instead.  ``kind`` is the column's type; tables of
+    over two billion rows need ``long``.
     """
     by = list(by)
     if not by:
-        return _global_positions(df, order, name)
+        return _global_positions(df, order, name, kind)
     marked = df.withColumn("_b", order_bucket(lead))
     counts = marked.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
     offsets = _bucket_offsets(counts, by, "_c")
@@ -158,12 +160,12 @@ def with_positions(
     return (
         marked.withColumn("_r", F.row_number().over(inside))
         .join(F.broadcast(offsets), [*by, "_b"])
-        .withColumn(name, (F.col("_off") + F.col("_r")).cast("int"))
+        .withColumn(name, (F.col("_off") + F.col("_r")).cast(kind))
         .drop("_b", "_r", "_off", "_n")
     )
 
 
-def _global_positions(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def _global_positions(df: DataFrame, order: Sequence[Column], name: str, kind: str) -> DataFrame:
     from shelfwise.session import cut_lineage
 
     ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_b", F.spark_partition_id()))
@@ -174,7 +176,7 @@ def _global_positions(df: DataFrame, order: Sequence[Column], name: str) -> Data
     return (
         ranged.withColumn("_r", F.row_number().over(inside))
         .join(F.broadcast(offsets), "_b")
-        .withColumn(name, (F.col("_off") + F.col("_r")).cast("int"))
+        .withColumn(name, (F.col("_off") + F.col("_r")).cast(kind))
         .drop("_b", "_r", "_off", "_n")
     )
 
