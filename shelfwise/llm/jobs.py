@@ -12,6 +12,7 @@ from shelfwise.llm.exact_dedup import exact_groups
 from shelfwise.llm.fill_middle import fill_in_middle, original_text
 from shelfwise.llm.jaccard_join import link_similar_documents
 from shelfwise.llm.language_id import fit_languages, predict_languages
+from shelfwise.llm.line_dedup import drop_common_lines, index_lines
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.passage_dedup import remove_repeated_passages
 from shelfwise.llm.piece_lattice import decode_pieces, encode_pieces
@@ -103,3 +104,9 @@ def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(original_text(), 256).alias("restored_sha256"),
     )
+
+
+def common_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without the lines that three documents or more share."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return drop_common_lines(docs, index_lines(docs)).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
