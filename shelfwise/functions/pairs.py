@@ -13,7 +13,9 @@ map-side combine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 2048
@@ -29,6 +31,37 @@ def item_counts(members: DataFrame, item: str, name: str) -> DataFrame:
     return members.groupBy(item).agg(F.count(F.lit(1)).alias(name))
 
 
+def basket_pairs(members: DataFrame, basket: str, item: str, carry: Sequence[str] = (), block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every unordered pair of items once for each basket they share, item1 < item2.
+
+    ``members`` must hold distinct (basket, item) rows.  Their columns
+    ``carry`` come along, followed by 1 for the first item and 2 for the second.
+    """
+    sizes = members.groupBy(basket).agg(F.count(F.lit(1)).alias("_size"))
+    salted = members.join(sizes, basket).select(
+        basket,
+        item,
+        *carry,
+        F.ceil(F.col("_size") / F.lit(block)).cast("int").alias("_k"),
+    ).withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_k")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
+
+    def side(n: int, own: str, other: str) -> DataFrame:
+        carried = [F.col(c).alias(f"{c}{n}") for c in carry]
+        return salted.select(F.col(basket).alias(f"_b{n}"), F.col(item).alias(f"item{n}"), F.col("_salt").alias(own), every.alias(other), *carried)
+
+    same = (F.col("_b1") == F.col("_b2")) & (F.col("_own1") == F.col("_other2")) & (F.col("_other1") == F.col("_own2"))
+    return side(1, "_own1", "_other1").join(side(2, "_own2", "_other2"), same & (F.col("item1") < F.col("item2")))
+
+
+def similar_size(n1: str, n2: str, ratio: float) -> Column:
+    """Whether the smaller count is ``ratio`` of the larger one or more.
+
+    A hair of slack keeps pairs whose ratio equals the bound despite float rounding.
+    """
+    return F.least(n1, n2) >= F.lit(ratio * (1 - 1e-12)) * F.greatest(n1, n2)
+
+
 def pair_counts(
     members: DataFrame,
     basket: str,
@@ -44,32 +77,9 @@ def pair_counts(
     can reach a Jaccard index of r (Bayardo, Ma and Srikant, "Scaling Up All
     Pairs Similarity Search", 2007), so a threshold query loses nothing.
     """
-    sizes = members.groupBy(basket).agg(F.count(F.lit(1)).alias("_size"))
-    salted = members.join(sizes, basket).select(
-        basket,
-        item,
-        F.ceil(F.col("_size") / F.lit(block)).cast("int").alias("_k"),
-    ).withColumn("_salt", F.pmod(F.xxhash64(F.col(item)), F.col("_k")).cast("int"))
-    if min_size_ratio is not None:
-        counts = item_counts(members, item, "_n")
-        salted = salted.join(counts, item)
-    every = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
-    size = F.col("_n") if min_size_ratio is not None else F.lit(None).cast("bigint")
-    left = salted.select(
-        F.col(basket).alias("_bl"), F.col(item).alias("item1"), F.col("_salt").alias("_sl"), every.alias("_sr"),
-        size.alias("_n1"),
-    )
-    right = salted.select(
-        F.col(basket).alias("_br"), F.col(item).alias("item2"), F.col("_salt").alias("_sr2"), every.alias("_sl2"),
-        size.alias("_n2"),
-    )
-    keep = F.col("item1") < F.col("item2")
-    if min_size_ratio is not None:
-        # A hair of slack keeps pairs whose ratio equals the bound exactly despite float rounding.
-        bound = F.lit(min_size_ratio * (1 - 1e-12)) * F.greatest("_n1", "_n2")
-        keep = keep & (F.least("_n1", "_n2") >= bound)
-    joined = left.join(
-        right,
-        (F.col("_bl") == F.col("_br")) & (F.col("_sl") == F.col("_sl2")) & (F.col("_sr") == F.col("_sr2")),
-    ).where(keep)
-    return joined.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("shared"))
+    if min_size_ratio is None:
+        pairs = basket_pairs(members, basket, item, block=block)
+    else:
+        counted = members.join(item_counts(members, item, "_n"), item)
+        pairs = basket_pairs(counted, basket, item, ["_n"], block).where(similar_size("_n1", "_n2", min_size_ratio))
+    return pairs.groupBy("item1", "item2").agg(F.count(F.lit(1)).alias("shared"))

@@ -181,14 +181,79 @@ def margin_trend(spark: SparkSession, folder: str) -> DataFrame:
     return margin.margin_trend(read_flat(spark, folder, "sales"), inventory, products, run_params(spark))
 
 
+def _channels(spark: SparkSession, folder: str, params: Params) -> dict[str, DataFrame]:
+    """Sales lines of every channel in the period; unusable payloads go to quarantine."""
+    from shelfwise.sources import storefront
+
+    lines = {"demo": flat.period_scan(spark, folder, params).sales}
+    for platform in ("shopify", "woocommerce"):
+        quarantine(spark, folder, platform)
+        lines[platform] = storefront.sales(_payloads(spark, folder, platform), platform, params)
+    return lines
+
+
 def channel_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Contribution margin per SKU in the flat sales lines and in each storefront."""
-    channels = {
-        "demo": period_sales(spark, folder),
-        "shopify": shopify_sales(spark, folder),
-        "woocommerce": woo_sales(spark, folder),
-    }
-    return margin.channel_margin(channels, stock_snapshot(spark, folder), catalogue_dimension(spark, folder), run_params(spark))
+    p = run_params(spark)
+    return margin.channel_margin(_channels(spark, folder, p), stock_snapshot(spark, folder), catalogue_dimension(spark, folder), p)
+
+
+def margin_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Contribution margin of the sales year by channel, month and department, with all subtotals."""
+    p = run_params(spark, days_back=366)
+    return margin.margin_subtotals(_channels(spark, folder, p), stock_snapshot(spark, folder), catalogue_dimension(spark, folder), p)
+
+
+def launch_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected 90-day revenue of the year's launches, from their first month."""
+    from shelfwise.operators.outlook import launch_outlook as run
+
+    return run(read_flat(spark, folder, "sales"), catalogue_dimension(spark, folder), run_params(spark))
+
+
+def launch_switching(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers whom each launch took from older products."""
+    from shelfwise.operators.switching import launch_switching as run
+
+    return run(read_flat(spark, folder, "purchases"), catalogue_dimension(spark, folder), run_params(spark))
+
+
+def pair_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Cannibalization and bundle pairs that hold in most of ten rolling periods."""
+    from shelfwise.operators.stability import pair_stability as run
+
+    return run(read_flat(spark, folder, "purchases"), read_flat(spark, folder, "views"), run_params(spark))
+
+
+def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose traffic light changed since the period before."""
+    from datetime import timedelta
+
+    from shelfwise.operators.changes import status_changes as run
+
+    p = run_params(spark)
+    before = p.with_(as_of=p.as_of - timedelta(days=p.days_back))
+    raw = flat_inputs(spark, folder)
+    lights = [analyze(flat.period_inputs(raw, each), each)["traffic_light"] for each in (p, before)]
+    return run(*lights, flat.product_dimension(raw.products), before.as_of)
+
+
+def consolidation_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which SKU of each cannibalizing pair to keep and which to drop, every SKU once."""
+    from shelfwise.operators.consolidation import consolidation_plan as run
+
+    a = _analysis(spark, folder)
+    return run(a["cannibalization_pairs"], a.params)
+
+
+def cut_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """All products to drop, with what takes over, the money and the buyers at stake."""
+    from shelfwise.operators import consolidation
+
+    a = _analysis(spark, folder)
+    tables = a.tables(("zombie_skus", "cannibalization_pairs", "sku_metrics", "contribution_margin"))
+    plan = consolidation.consolidation_plan(tables["cannibalization_pairs"], a.params)
+    return consolidation.cut_plan(tables["zombie_skus"], plan, tables["sku_metrics"], tables["contribution_margin"], a.inputs.purchases)
 
 
 def launch_window_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,14 +347,16 @@ def woo_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, folder: str, platform: str) -> DataFrame:
-    """Write a storefront's unusable payloads to a quarantine table and return it.
+    """Write a storefront's unusable payloads to its quarantine table and return it.
 
-    Every run writes a table of its own, so a repeated run never doubles rows.
+    There is one table for each input folder and platform; a repeated run replaces it.
     """
-    from shelfwise.session import cut_lineage
     from shelfwise.sources import storefront
 
-    return cut_lineage(storefront.payload_quarantine(_payloads(spark, folder, platform), platform), under="quarantine")
+    found = storefront.payload_quarantine(_payloads(spark, folder, platform), platform)
+    path = f"{_runs_dir(spark, folder)}/quarantine/{platform}"
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,8 +370,8 @@ def storefront_inputs(spark: SparkSession, folder: str, params: Params) -> flat.
     from shelfwise.sources import storefront
 
     platform = flat.check_source(params.source)
-    if platform == "demo":
-        raise ValueError("the demo source reads flat tables; use period_scan")
+    if platform not in storefront.PLATFORMS:
+        raise ValueError(f"the {platform} source has no landed payloads")
     payloads = _payloads(spark, folder, platform)
     if platform == "shopify":
         inventory, products = storefront.shopify_inventory(payloads), storefront.shopify_products(payloads)
@@ -347,6 +414,21 @@ def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return run.full_analysis(flat.period_scan(spark, folder, p), p, _runs_dir(spark, folder))
 
 
+def marketplace_analysis(spark: SparkSession, exports: str) -> DataFrame:
+    """The full run from a marketplace seller's CSV exports in the folder ``exports``.
+
+    Views come without session ids: rows of the same time and visitor count
+    stand in for a session.
+    """
+    from shelfwise.operators.bundles import with_stand_in_sessions
+    from shelfwise.plans import run
+    from shelfwise.sources.exports import export_inputs
+
+    p = run_params(spark, source="amazon")
+    inputs = flat.period_inputs(export_inputs(spark, exports), p)
+    return run.full_analysis(inputs.with_(views=with_stand_in_sessions(inputs.views)), p, _runs_dir(spark, exports))
+
+
 def storefront_analysis(spark: SparkSession, folder: str, platform: str | None = None) -> DataFrame:
     """The full run from one storefront's landed payloads (``spark.shelfwise.platform``)."""
     from shelfwise.plans import run

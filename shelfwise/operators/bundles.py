@@ -128,13 +128,17 @@ def bundle_actions(potential: DataFrame, summary: DataFrame, opportunities: Data
     return all_rows.select(seq.alias("seq"), "type", "priority", "skus", "action", "impact", "details")
 
 
+def with_stand_in_sessions(views: DataFrame) -> DataFrame:
+    """Views whose session is made of their exact time and visitor count."""
+    return views.withColumn("session_id", F.struct("date", F.coalesce("unique_visitors", F.lit(0)).alias("visitors")))
+
+
 def sessionless_bundles(views: DataFrame, rollup: DataFrame, params: Params) -> DataFrame:
     """Co-viewed SKU pairs of a view table without session ids.
 
     Rows with the same exact time and visitor count stand in for a session.
     """
-    stand_in = F.struct("date", F.coalesce("unique_visitors", F.lit(0)).alias("visitors"))
-    affinity = coview_affinity(view_sessions(views.withColumn("session_id", stand_in)))
+    affinity = coview_affinity(view_sessions(with_stand_in_sessions(views)))
     revenue = [rollup.select(F.col("sku").alias(f"sku{n}"), F.col("revenue").alias(f"revenue{n}")) for n in (1, 2)]
     return (
         affinity.join(revenue[0], "sku1", "left")

@@ -270,3 +270,44 @@ def channel_margin(channels: dict[str, DataFrame], inventory: DataFrame, product
         "contribution_margin_pct",
         ratio("revenue", total).alias("revenue_share"),
     )
+
+
+LEVELS = ("channel", "month", "department")
+
+
+def margin_subtotals(channels: dict[str, DataFrame], inventory: DataFrame, products: DataFrame, params: Params) -> DataFrame:
+    """Contribution margin of the year before ``as_of`` for every choice of channel, month and department.
+
+    Lines are first rolled up per channel, month and SKU, and the eight levels
+    of subtotals are then counted from those rows in one pass.  ``level`` names
+    the columns that a row is about; a department is what stands before the
+    first comma of a SKU's category.
+    """
+    end = ts_lit(params.as_of)
+    columns = [f.name for f in SALES.fields]
+    tagged = reduce(DataFrame.unionByName, [lines.select(F.lit(name).alias("channel"), *columns) for name, lines in channels.items()])
+    year = tagged.where((F.col("date") >= end - F.make_ym_interval(F.lit(1))) & (F.col("date") < end))
+    rollup = sku_sales_rollup(year.withColumn("month", F.trunc("date", "month")), keys=("channel", "month"))
+    margins = contribution_margin(rollup, inventory, products, params, keys=("channel", "month"))
+    chosen = F.array_compact(F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in LEVELS]))
+    return (
+        margins.withColumn("department", F.substring_index("category", ",", 1))
+        .cube(*LEVELS)
+        .agg(
+            chosen.alias("chosen"),
+            F.count_distinct("sku").alias("skus"),
+            money(F.sum("revenue")).alias("revenue"),
+            F.sum("units").cast("bigint").alias("units"),
+            money(F.sum("contribution_margin")).alias("contribution_margin"),
+        )
+        .where("skus > 0")  # without any line there is no total either
+        .select(
+            F.when(F.size("chosen") == 0, "total").otherwise(F.array_join("chosen", ",")).alias("level"),
+            *LEVELS,
+            "skus",
+            "revenue",
+            "units",
+            "contribution_margin",
+            ratio("contribution_margin", "revenue").alias("contribution_margin_pct"),
+        )
+    )

@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType, TimestampType
-from pyspark.errors import AnalysisException
 
 from shelfwise.functions.exprs import parse_instant_utc, to_utc_ntz, ts_lit
 from shelfwise.params import Params
@@ -174,7 +173,7 @@ def period_inputs(raw: Inputs, params: Params) -> Inputs:
     )
 
 
-KNOWN_SOURCES = ("demo", "shopify", "woocommerce")
+KNOWN_SOURCES = ("demo", "shopify", "woocommerce", "amazon")
 
 
 def check_source(name: str) -> str:
@@ -190,36 +189,3 @@ def period_scan(spark: SparkSession, folder: str, params: Params) -> Inputs:
     if check_source(params.source) != "demo":
         raise ValueError(f"source {params.source!r} is read from landed payloads, not flat tables")
     return period_inputs(flat_inputs(spark, folder), params)
-
-
-CSV_SALES_TEXT = StructType([type(f)(f.name, StringType()) for f in SALES.fields])
-
-# Read a quoted empty field as this marker, so it stays distinct from an
-# unquoted empty field (null) and can be turned back into ''.
-_QUOTED_EMPTY = "\u0000quoted-empty\u0000"
-
-
-def csv_source(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV export of sales lines as text and normalize it.
-
-    An unquoted empty field is null and a quoted empty one an empty string.
-    A missing path gives an empty table with the sales columns.
-    """
-    try:
-        raw = (
-            spark.read.option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("emptyValue", _QUOTED_EMPTY)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .schema(CSV_SALES_TEXT)
-            .csv(path)
-        )
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        raw = spark.createDataFrame([], CSV_SALES_TEXT)
-    text = raw.select(
-        *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
-    )
-    return normalize_table(text, "sales")

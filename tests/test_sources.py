@@ -7,9 +7,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shelfwise.params import Params
-from shelfwise.schemas import PAYLOADS, SALES
+from shelfwise.schemas import PAYLOADS, PRODUCTS, SALES
 from shelfwise.sources import storefront
-from shelfwise.sources.flat import csv_source, inventory_snapshot, normalize_table, product_dimension
+from shelfwise.sources.exports import export_inputs, export_rows, read_export, write_export
+from shelfwise.sources.flat import FLAT_TABLES, flat_inputs, inventory_snapshot, normalize_table, product_dimension
+from tests.compare import assert_same_rows
 
 
 def test_csv_source_reads_text_and_normalizes(spark, scratch):
@@ -22,13 +24,33 @@ def test_csv_source_reads_text_and_normalizes(spark, scratch):
         fh.write("A,2025-01-02 03:04:05.123456,10.50,2,0.30,1,0\n")
         fh.write(',2025-01-02 00:00:00.000000,N/A,,x,,\n')  # unquoted empty sku is null; bad numbers are 0
         fh.write('"",not a time,3.0,3.0,,,\n')  # quoted empty sku stays ''
-    rows = csv_source(spark, path).collect()
+    rows = read_export(spark, path, "sales").collect()
     by = {r.sku: r for r in rows}
     assert set(by) == {"A", None, ""}
     assert by["A"].date == datetime(2025, 1, 2, 3, 4, 5, 123456) and by["A"].revenue == Decimal("10.5000000")
     assert by[None].revenue == 0 and by[None].units == 0 and by[None].fees == 0
     assert by[""].date is None and by[""].units == 3
-    assert csv_source(spark, f"{scratch}/missing").count() == 0
+    assert read_export(spark, f"{scratch}/missing", "sales").count() == 0
+
+
+def test_exports_keep_every_text(spark, scratch):
+    # Made-up names with whatever could break a CSV file, in every column position.
+    texts = ["", None, " ", "\t a\t", "a,b", 'say ""hi""', '"', '""', "a\nb", "a\r\nb", "\r", "\n", "\\", '\\"', "a\\,b", "#c", "漢字 😀", "null", "'", 'x"y,\n"z']
+    rows = [(t, texts[-i], texts[i // 2], datetime(2025, 1, 1, 0, 0, 0, i + 1) if i % 3 else None, Decimal(i)) for i, t in enumerate(texts)] * 2
+    products = spark.createDataFrame(rows, PRODUCTS).repartition(3)
+    write_export(products, f"{scratch}/product_catalog.csv")
+    inputs = export_inputs(spark, scratch)
+    assert_same_rows(inputs.products.collect(), rows)
+    assert inputs.sales.count() == inputs.views.count() == 0
+    both = export_rows(inputs)
+    assert both.count() == len(rows) and {r.table_name for r in both.collect()} == {"product_catalog"}
+
+
+def test_exports_of_odd_tables_come_back(spark, data_root, scratch):
+    stored = flat_inputs(spark, f"{data_root}/odd")
+    for kind, table in FLAT_TABLES.items():
+        write_export(spark.read.parquet(f"{data_root}/odd/{table}.parquet"), f"{scratch}/{table}.csv")
+        assert_same_rows(getattr(export_inputs(spark, scratch), kind).collect(), getattr(stored, kind).collect())
 
 
 def test_normalize_is_idempotent(spark, data_root):
