@@ -41,28 +41,49 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> Texts:
     return Texts(data, None, None, offsets, lambda low, high: _anchor_hashes(data[low : high + ANCHOR_BYTES - 1]))
 
 
+def order_equal(group: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which rows equal in both stand together, and where each such run begins.
+
+    One pass of the radix sort.  Which of two different digits comes first does
+    not matter, so rows are sorted as single numbers: a scrambled digit and
+    group in the upper bits, the row in the lower ones.  Where different rows
+    agree in the upper bits, their run is sorted again by its real values.
+    """
+    bits = np.uint64(max(1, len(digit).bit_length()))
+    packed = (mix(digit ^ (group.astype(np.uint64) * np.uint64(BASE))) >> bits << bits) | np.arange(len(digit), dtype=np.uint64)
+    packed.sort()
+    order = (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    upper, sorted_digit, sorted_group = packed >> bits, digit[order], group[order]
+    change = (sorted_digit[1:] != sorted_digit[:-1]) | (sorted_group[1:] != sorted_group[:-1])
+    clash = np.flatnonzero(change & (upper[1:] == upper[:-1]))
+    if len(clash):
+        rows = np.flatnonzero(np.isin(upper, upper[clash]))
+        order[rows] = order[rows[np.lexsort((sorted_digit[rows], sorted_group[rows], upper[rows]))]]
+        sorted_digit, sorted_group = digit[order], group[order]
+        change = (sorted_digit[1:] != sorted_digit[:-1]) | (sorted_group[1:] != sorted_group[:-1])
+    return order, np.append(True, change)[: len(order)]
+
+
 def repeated_suffixes(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
     """For each suffix start: does a smaller owner hold the same ``length`` bytes?"""
     digits = _eight_bytes(np.append(data, np.zeros(8, np.uint8)), ">u8")
-    alive = np.arange(len(starts))
-    group = np.zeros(len(starts), np.int64)
-    for depth in [*range(0, length - 7, 8), *([length - 8] if length % 8 else [])]:
-        digit = digits[starts[alive] + depth].astype(np.uint64)
-        order = np.lexsort((digit, group)) if depth else np.argsort(digit)
-        alive, digit, group = alive[order], digit[order], group[order]
-        new = np.append(True, (digit[1:] != digit[:-1]) | (group[1:] != group[:-1]))[: len(alive)]
-        first = np.flatnonzero(new)
-        owner = owners[alive]
-        if len(first):
-            shared = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-            group = np.cumsum(new) - 1
-            keep = shared[group]
-            alive, group = alive[keep], group[keep]
+    alive, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     out = np.zeros(len(starts), bool)
-    if len(alive):
-        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        least = np.minimum.reduceat(owners[alive], first)
-        out[alive] = owners[alive] > np.repeat(least, np.diff(np.append(first, len(alive))))
+    depths = [*range(0, length - 7, 8), *([length - 8] if length % 8 else [])]
+    for depth in depths:
+        if not len(alive):
+            break
+        order, new = order_equal(group, digits[starts[alive] + depth].astype(np.uint64))
+        first, owner = np.flatnonzero(new), owners[alive][order]
+        least = np.minimum.reduceat(owner, first)
+        shared = least != np.maximum.reduceat(owner, first)
+        number = np.cumsum(new) - 1
+        if depth == depths[-1]:
+            out[alive[order]] = owner > least[number]
+        # Back in the order of the text, where the next digits are read one after the other.
+        group[order], keep = number, np.empty(len(order), bool)
+        keep[order] = shared[number]
+        alive, group = alive[keep], group[keep]
     return out
 
 
