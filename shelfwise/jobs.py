@@ -484,6 +484,16 @@ def streaming_order_landing(spark: SparkSession, folder: str) -> DataFrame:
     return run_order_landing(spark, shop, woo, _state_dir(spark, "order_lines", shop, woo), run_params(spark))
 
 
+def live_sku_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per SKU over the latest versions of all landed storefront orders, kept by a stream."""
+    from shelfwise.streaming.jobs import run_quarantine
+    from shelfwise.streaming.live import run_live_sku_sales
+
+    shop, woo = _glob(folder, "shop_payloads"), _glob(folder, "woo_payloads")
+    run_quarantine(spark, shop, woo, _state_dir(spark, "payload_quarantine", shop, woo))
+    return run_live_sku_sales(spark, shop, woo, _state_dir(spark, "live_sku_sales", shop, woo), run_params(spark))
+
+
 def streaming_sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.streaming.jobs import run_sales_rollup
 
