@@ -40,8 +40,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of 2,048, in pieces of documents."""
-    return pack_documents(docs, tokenizer_file(), size=2048, end_id=1)
+    """Token sequences of 2,048, in pieces of documents.
+
+    What looks like a control token in a document stays text, so that no document ends a sequence.
+    """
+    return pack_documents(docs, tokenizer_file(), size=2048, end_id=1, plain_text=True)
 
 
 STAGES = [

@@ -35,10 +35,10 @@ def byte_of_character() -> dict[str, int]:
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     """An encoder with the ids of a byte-level BPE vocabulary, given as its JSON text."""
     parsed = json.loads(vocabulary)
-    special = {t["content"] for t in parsed["added_tokens"]}
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
     of = byte_of_character()
     ranks = {bytes(of[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Packer:
@@ -108,7 +108,9 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(NAMES, columns, strict=True)], NAMES)
 
 
-def pack_documents(docs: DataFrame, vocabulary_file: str, size: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary_file: str, size: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", plain_text: bool = False
+) -> DataFrame:
     """Tokenize every text, end it with ``end_id`` and pack all tokens into sequences.
 
     Sequences hold exactly ``size`` tokens, except for at most a dozen short
@@ -118,7 +120,8 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, size: int = 2048, end_
     (all its tokens with the end), ``sequence_id`` and ``offset`` there.
 
     A null or empty text is its end id alone.  Ids may be null or repeated.
-    Text that looks like a special token is ordinary text.
+    A special token of the vocabulary that stands in a text gets its own id,
+    as the tokenizer does it; with ``plain_text`` it is ordinary text.
     ``vocabulary_file`` is read on Spark's driver and sent to the tasks once.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
@@ -126,13 +129,15 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, size: int = 2048, end_
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(vocabulary.value)
+        special = () if plain_text else tuple(encoding.special_tokens_set)
+        encode = lambda text: encoding.encode(text, allowed_special="all") if any(s in text for s in special) else encoding.encode_ordinary(text)
         packer = Packer(size, TaskContext.get().partitionId() << 32)
         end = np.array([end_id], np.uint32)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 for doc, text in zip(part["id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    packer.add(doc, np.array([*encoding.encode_ordinary(text), end_id], np.uint32) if text else end)
+                    packer.add(doc, np.array([*encode(text), end_id], np.uint32) if text else end)
                 yield packer.take()
         packer.close()
         yield packer.take()

@@ -19,6 +19,8 @@ from shelfwise.llm.columns import rest_of
 #: Bits that a URL sets in its 64-bit word, and listed URLs per word.
 BITS, PER_WORD = 4, 5
 ADDED = ["host", "path", "rule", "verdict"]
+#: Query parameters that only say where a visitor came from.
+TRACKING = r"^(utm_\w+|ref|gclid|fbclid)(=|$)"
 
 
 def host_of(url: Column) -> Column:
@@ -32,9 +34,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def query_of(url: Column) -> Column:
+    """Behind a ``?``, the parameters that tell pages apart, in a fixed order; else empty."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    kept = F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING)))
+    return F.coalesce(F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))), F.lit(""))
+
+
 def canonical_url(url: Column) -> Column:
-    """Host without ``www.`` and path without a last slash: variants of one page become equal."""
-    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/+$", ""))
+    """Host without ``www.``, path without a last slash and query without tracking: variants of one page become equal."""
+    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/+$", ""), query_of(url))
 
 
 def _word_and_bits(canonical: Column, words: int) -> tuple[Column, Column]:

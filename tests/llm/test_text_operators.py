@@ -59,13 +59,14 @@ def test_one_row_of_each_exact_group_stays(spark):
     assert drop_exact_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_packed_pieces_give_all_tokens_back(spark):
+@pytest.mark.parametrize("plain", [False, True])
+def test_packed_pieces_give_all_tokens_back(spark, plain):
     rng = random.Random(2)
     texts = [None, "", "<|endoftext|> is text", "  \n\n 漢字 don't 123", "word " * 3000]
     texts += [" ".join(rng.choice(["alpha", "beta", "Gamma!", "é"]) for _ in range(rng.randint(1, 400))) for _ in range(300)]
-    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(2), tokenizer_file(), size=256).collect()
+    pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(2), tokenizer_file(), size=256, plain_text=plain).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -118,14 +119,17 @@ def test_longest_rule_then_list_decides(spark):
         "https://badexample.org/es/1": ("badexample.org", "/es/1", "org/", "allow"),
         "http://org": ("org", "", None, "allow"),
         "http://x.com/de": ("x.com", "/de", None, "allow"),
-        "http://www.spam.net/a/?q": ("www.spam.net", "/a/", None, "block"),
+        "http://www.spam.net/a/?utm_source=q&ref": ("www.spam.net", "/a/", None, "block"),
+        "http://spam.net/a?q": ("spam.net", "/a", None, "allow"),
+        "http://spam.net/view?id=1&x=&ref=2#3": ("spam.net", "/view", None, "block"),
+        "http://spam.net/view?id=2&x=": ("spam.net", "/view", None, "allow"),
         "x://spam.net/a#://b": ("spam.net", "/a", None, "block"),
         "http://spam.net/ab": ("spam.net", "/ab", None, "allow"),
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(cases)] * 2, "page_id long, url string, Host string")
-    listed = spark.createDataFrame([("http://spam.net/a",), (None,), ("http://other.org/",)], "url string")
+    listed = spark.createDataFrame([("http://spam.net/a",), ("http://spam.net/view?x=&id=1",), (None,), ("http://other.org/",)], "url string")
     got = judge_urls(pages, rules, listed)
     assert got.columns == ["page_id", "url", "host", "path", "rule", "verdict"]
     rows = got.collect()
