@@ -238,6 +238,31 @@ def status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return run(*lights, flat.product_dimension(raw.products), before.as_of)
 
 
+def larger_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bundles of three or more products that sessions viewed together."""
+    from shelfwise.operators.itemsets import larger_bundles as run
+
+    p = run_params(spark)
+    return run(_analysis(spark, folder, p)["view_sessions"], p)
+
+
+def sku_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes that match the catalogue but for case and outer white space; repaired tables are written beside the results."""
+    from shelfwise.sources.repair import code_repairs, repaired
+
+    stored = {table: spark.read.parquet(f"{folder}/{table}.parquet") for table in flat.FLAT_TABLES.values()}
+    catalogue = stored.pop("product_catalog")
+    repairs = _beside_results(spark, folder, "sku_repair", code_repairs(stored, catalogue))
+    for name, table in stored.items():
+        repaired(table, repairs).write.mode("overwrite").parquet(f"{repaired_dir(spark, folder)}/{name}.parquet")
+    return repairs
+
+
+def repaired_dir(spark: SparkSession, folder: str) -> str:
+    """Where ``sku_repair`` writes the tables of a folder with repaired codes."""
+    return f"{_runs_dir(spark, folder)}/repaired"
+
+
 def consolidation_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Which SKU of each cannibalizing pair to keep and which to drop, every SKU once."""
     from shelfwise.operators.consolidation import consolidation_plan as run
