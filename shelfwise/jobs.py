@@ -318,6 +318,8 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def _payloads(spark: SparkSession, folder: str, platform: str) -> DataFrame:
     from shelfwise.sources.storefront import PLATFORMS
 
+    if platform not in PLATFORMS:
+        raise ValueError(f"the {platform} source has no landed payloads")
     return spark.read.parquet(f"{folder}/{PLATFORMS[platform]}.parquet")
 
 
@@ -395,8 +397,6 @@ def storefront_inputs(spark: SparkSession, folder: str, params: Params) -> flat.
     from shelfwise.sources import storefront
 
     platform = flat.check_source(params.source)
-    if platform not in storefront.PLATFORMS:
-        raise ValueError(f"the {platform} source has no landed payloads")
     payloads = _payloads(spark, folder, platform)
     if platform == "shopify":
         inventory, products = storefront.shopify_inventory(payloads), storefront.shopify_products(payloads)
