@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import exact_dedup
@@ -142,7 +143,15 @@ def test_conversations_read_back(spark):
     tricky = ["<|endoftext|>", "\\", "\\<|", "<\\|endoftext|>", " a ", "\n\n", "漢字 😀", "", None, "</turn> ### Assistant: \\ok"]
     rows = [(c, t, ["user", "assistant", "system", None][(c + t) % 4], tricky[(c * 3 + t) % len(tricky)]) for c in range(20) for t in range(c % 7 + 1)]
     df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(3)
-    got = {r.conv_id: r for r in read_back(format_conversations(df, tokenizer_file())).collect()}
+    formatted = format_conversations(df.withColumn("formatted", F.lit(1)), tokenizer_file())
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for r in formatted.collect():
+        assert r.token_ids == tokenizer.encode(r.formatted, add_special_tokens=False).ids
+        assert r.token_ends[-1] == len(r.formatted.encode()) and len(r.loss_mask) == len(r.token_ids)
+    got = {r.conv_id: r for r in read_back(formatted).collect()}
+    nobody = [(None, 1, "assistant", "b", 5), (None, 0, "user", "a", 5)]  # no conversation id
+    alone = format_conversations(spark.createDataFrame(nobody, "conv_id long, turn int, role string, text string, n_turns int"), tokenizer_file())
+    assert [(r.conv_id, r.n_turns, r.turns, r.loss) for r in read_back(alone).collect()] == [(None, 2, "user\na\nassistant\nb\n", "b")]
     for c in range(20):
         own = [(r[2] or "", r[3] or "") for r in rows if r[0] == c]
         assert got[c].turns == "".join(f"{role}\n{text}\n" for role, text in own) and got[c].n_turns == len(own)
