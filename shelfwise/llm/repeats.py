@@ -15,14 +15,22 @@ mostly share theirs, which keeps the traffic small:
 
 A hash collision in step 1 costs an extra comparison in step 2 and never
 changes the result.  A passage shared by very many texts reaches its bucket
-once per shard, not once per text.
+once per shard, not once per text.  Where a very common minimiser would bring
+too many strings to one bucket, its windows travel one by one instead, each to
+a bucket chosen by its own content.
+
+Shards and buckets both grow in number with the corpus, and each pair of them
+may exchange a message.  Shards therefore grow in size too, which keeps the
+messages in proportion to the corpus up to some 30 GB and worth sending beyond.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +42,11 @@ from pyspark.sql.types import StructType
 
 from shelfwise.llm.arrays import binary_array, mix, text_bytes
 
+#: Text in a shard of a corpus of up to 256 shards; in larger ones it grows by up to LARGEST times.
 SHARD_BYTES = 2 << 20
+LARGEST = 8
+#: Shards that a minimiser may occur in before its windows are dealt one by one.
+HOT = 20_000
 #: Windows handled at a time; with the anchors of one window it must stay below 2**POSITION_BITS.
 BLOCK = 1 << 20
 POSITION_BITS = np.uint64(21)
@@ -126,6 +138,19 @@ def _slices(buckets: np.ndarray) -> list[tuple[int, int, int]]:
     return [(int(buckets[a]), int(a), int(b)) for a, b in zip(starts, np.append(starts[1:], len(buckets)), strict=True)]
 
 
+@dataclass
+class Strings:
+    """Runs of windows, by first window, number of windows and owning id, and the distinct strings that they make up."""
+
+    first: np.ndarray
+    size: np.ndarray
+    owner: np.ndarray
+    which: np.ndarray  # each run's string
+    strings: list[bytes]
+    marks: np.ndarray
+    home: np.ndarray  # each string's bucket, ascending
+
+
 class _Shard:
     """One shard's texts in a fixed order, its window runs and their distinct minimisers."""
 
@@ -149,27 +174,41 @@ class _Shard:
         np.maximum.at(high, self.key, self.owner)
         return low != high
 
-    def strings(self, replies: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray, np.ndarray]:
-        """Runs with a repeated minimiser, each one's distinct string, the strings, their marks and buckets."""
-        bits = np.zeros(len(self.distinct), bool)
+    def strings(self, replies: pa.Table, buckets: int) -> Strings:
+        """The runs of windows with a repeated minimiser as distinct strings."""
+        bits, hot = np.zeros((2, len(self.distinct)), bool)
         answers = {b: v for b, s, v in zip(*(replies[c].to_pylist() for c in ("bucket", "step", "bits")), strict=True) if s == 1}
         for bucket, a, b in _slices(_bucket_of(self.distinct, buckets)):
-            bits[a:b] = np.unpackbits(np.frombuffer(answers[bucket], np.uint8), count=b - a)
+            bits[a:b], hot[a:b] = np.unpackbits(np.frombuffer(answers[bucket], np.uint8).reshape(2, -1), axis=1, count=b - a)
         runs = np.flatnonzero(bits[self.key])
         runs = runs[np.argsort(self.key[runs], kind="stable")]
+        common = runs[hot[self.key[runs]]]
+        runs = runs[~hot[self.key[runs]]]
+        first, size, owner = self.run[runs], self.size[runs], self.owner[runs]
+        if len(common):  # one run for each window
+            sizes = self.size[common]
+            windows = np.repeat(self.run[common] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            first, size = np.append(first, windows), np.append(size, np.ones(len(windows), size.dtype))
+            owner = np.append(owner, np.repeat(self.owner[common], sizes))
         found: dict[bytes, int] = {}
-        extra = self.rule.length - 1
-        lows, highs = self.run[runs].tolist(), (self.run[runs] + self.size[runs] + extra).tolist()
+        lows, highs = first.tolist(), (first + size + self.rule.length - 1).tolist()
         piece = self.texts.piece
-        which = np.fromiter((found.setdefault(piece(a, b), len(found)) for a, b in zip(lows, highs, strict=True)), np.int64, len(runs))
-        home = np.zeros(len(found), np.uint64)
-        home[which] = _bucket_of(self.hash[runs], buckets)
+        which = np.fromiter((found.setdefault(piece(a, b), len(found)) for a, b in zip(lows, highs, strict=True)), np.int64, len(first))
+        strings = list(found)
+        home = np.zeros(len(strings), np.uint64)
+        home[which[: len(runs)]] = _bucket_of(self.hash[runs], buckets)
+        if len(common):
+            dealt = np.unique(which[len(runs) :])
+            home[dealt] = _bucket_of(np.array([crc32(strings[i]) for i in dealt], np.uint64) << np.uint64(32), buckets)
+            order = np.argsort(home, kind="stable")
+            strings, home = [strings[i] for i in order], home[order]
+            which = np.argsort(order)[which]
         if self.rule.across:
-            marks = np.full(len(found), NO_ID)
-            np.minimum.at(marks, which, self.owner[runs])
+            marks = np.full(len(strings), NO_ID)
+            np.minimum.at(marks, which, owner)
         else:
-            marks = np.bincount(which, minlength=len(found)).astype(np.int64)
-        return runs, which, list(found), marks, home
+            marks = np.bincount(which, minlength=len(strings)).astype(np.int64)
+        return Strings(first, size, owner, which, strings, marks, home)
 
 
 def _message(rows: list[tuple]) -> pa.Table:
@@ -184,10 +223,16 @@ def _reply(table: pa.Table, step: int, parts: list[np.ndarray]) -> pa.Table:
     return pa.table({"shard": table["shard"], "bucket": table["bucket"], "step": steps, "bits": binary_array(parts)})
 
 
+def shard_count(total: int, shard_bytes: int) -> int:
+    """Number of shards for so many bytes of text."""
+    growth = min(LARGEST, max(1.0, math.sqrt(total / (256 * shard_bytes))))
+    return int(total // (shard_bytes * growth)) + 1
+
+
 def find_repeats(docs: DataFrame, rule: Rule, schema: str, shard_bytes: int | None = None) -> DataFrame:
     """Apply ``rule`` to (id, text, rest) rows; returns id, rest and the columns ``schema`` that it makes."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = int(total // (shard_bytes or SHARD_BYTES)) + 1
+    shards = shard_count(total, shard_bytes or SHARD_BYTES)
     buckets = shards // 2 + 1
     dealt = docs.select(F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(shards)).cast("int").alias("shard"), "id", "text", "rest")
 
@@ -207,18 +252,18 @@ def find_repeats(docs: DataFrame, rule: Rule, schema: str, shard_bytes: int | No
         flags = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(k)) for x, k in zip(table["flags"].to_pylist(), keys, strict=True)]
         _, which, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
         flagged = np.bincount(which, np.concatenate(flags), minlength=len(count)) > 0
-        bits = ((count > 1) | flagged)[which]
-        return _reply(table, 1, [np.packbits(x) for x in np.split(bits, np.cumsum([len(k) for k in keys])[:-1])])
+        bits = np.stack([(count > 1) | flagged, count > HOT])[:, which]
+        return _reply(table, 1, [np.packbits(x, axis=1) for x in np.split(bits, np.cumsum([len(k) for k in keys])[:-1], axis=1)])
 
     def send(texts: pa.Table, replies: pa.Table) -> pa.Table:
         if not texts.num_rows or not replies.num_rows:
             return _message([])
-        _, _, strings, marks, home = _Shard(texts, rule).strings(replies, buckets)
+        out = _Shard(texts, rule).strings(replies, buckets)
         number = texts["shard"][0].as_py()
         return _message(
             [
-                (bucket, number, b"".join(strings[a:b]), None, np.array([len(x) for x in strings[a:b]], np.int32).tobytes(), marks[a:b].tobytes())
-                for bucket, a, b in _slices(home)
+                (bucket, number, b"".join(out.strings[a:b]), None, np.array([len(x) for x in out.strings[a:b]], np.int32).tobytes(), out.marks[a:b].tobytes())
+                for bucket, a, b in _slices(out.home)
             ]
         )
 
@@ -235,16 +280,16 @@ def find_repeats(docs: DataFrame, rule: Rule, schema: str, shard_bytes: int | No
         shard = _Shard(texts, rule)
         cover = np.zeros(int(shard.texts.first[-1]) + 1, np.int32)
         if replies.num_rows:
-            runs, which, strings, marks, home = shard.strings(replies, buckets)
+            runs = shard.strings(replies, buckets)
             answers = {b: v for b, s, v in zip(*(replies[c].to_pylist() for c in ("bucket", "step", "bits")), strict=True) if s == 2}
-            bits = np.zeros(len(strings), np.uint64)
-            for bucket, a, b in _slices(home):
+            bits = np.zeros(len(runs.strings), np.uint64)
+            for bucket, a, b in _slices(runs.home):
                 bits[a:b] = np.frombuffer(answers[bucket], np.uint64)
-            sets = bits[which]
+            sets = bits[runs.which]
             if rule.across:  # another text of this shard has the same string and a smaller id
-                sets[shard.owner[runs] > marks[which]] = np.iinfo(np.uint64).max
+                sets[runs.owner > runs.marks[runs.which]] = np.iinfo(np.uint64).max
             for offset in range(rule.length - rule.anchor + 1):
-                hit = shard.run[runs[(shard.size[runs] > offset) & ((sets >> np.uint64(offset)) & np.uint64(1) > 0)]] + offset
+                hit = runs.first[(runs.size > offset) & ((sets >> np.uint64(offset)) & np.uint64(1) > 0)] + offset
                 cover[hit] += 1  # each window is in one run
                 cover[hit + rule.length] -= 1
         removed = np.cumsum(cover[:-1]) > 0

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from shelfwise.llm import repeats
 from shelfwise.llm.passage_dedup import remove_repeated_passages
 from shelfwise.llm.suffix_dedup import remove_earlier_copies
 
@@ -70,6 +71,25 @@ def test_earlier_copies_match_brute_force(spark, texts, shard_bytes, monkeypatch
     assert got == dict(copies_by_hand(rows, 50))
 
 
+def test_windows_of_common_minimisers_are_dealt_one_by_one(spark, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 3000)
+    sent = {}
+    for hot in (10_000, 1):
+        rows = [(i, t) for i, t in enumerate(texts)]
+        monkeypatch.setattr(repeats, "HOT", hot)
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        sent[hot] = sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in remove_earlier_copies(df, 50).collect())
+        words = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(df, 35).collect()}
+        assert words == dict(enumerate(passages_by_hand(texts, 35)))
+    assert sent[1] == sent[10_000]
+
+
+def test_messages_grow_with_the_corpus():
+    gigabyte = 1 << 30
+    messages = [repeats.shard_count(size * gigabyte, repeats.SHARD_BYTES) ** 2 / size for size in (1, 4, 16, 30)]
+    assert max(messages) < 1.05 * min(messages)
+
+
 def test_empty_tables_and_null_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(empty).count() == 0 and remove_earlier_copies(empty).count() == 0
