@@ -18,6 +18,7 @@ from shelfwise.llm.arrays import whole_groups
 BLOCK = 2000
 LINKS = "id long, n_links long, label long"
 Compare = Callable[[list[bytes], list[bytes]], np.ndarray]
+MetBefore = Callable[[list[bytes], int], np.ndarray]
 
 
 def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -33,7 +34,9 @@ def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         rank = near
 
 
-def _links(ids: np.ndarray, weights: np.ndarray, items: list[bytes], side: np.ndarray, compare: Compare) -> tuple[np.ndarray, np.ndarray]:
+def _links(
+    ids: np.ndarray, weights: np.ndarray, items: list[bytes], side: np.ndarray, group: int, compare: Compare, met_before: MetBefore | None
+) -> tuple[np.ndarray, np.ndarray]:
     """Weighted number of links and label of each item: within one block, or between two."""
     if side[0] == side[-1]:
         linked = compare(items, items)
@@ -43,13 +46,24 @@ def _links(ids: np.ndarray, weights: np.ndarray, items: list[bytes], side: np.nd
         linked = np.zeros((len(ids), len(ids)), bool)
         linked[:cut, cut:] = compare(items[:cut], items[cut:])
         linked[cut:, :cut] = linked[:cut, cut:].T
+    if met_before is not None:
+        _drop_known(linked, items, group, met_before)
     return linked @ weights, smallest_reachable(linked, ids)
 
 
-def link_within(rows: DataFrame, items: DataFrame, compare: Compare, block: int = BLOCK) -> DataFrame:
+def _drop_known(linked: np.ndarray, items: list[bytes], group: int, met_before: MetBefore) -> None:
+    """Take out the links between items that an earlier group brought together."""
+    some = np.flatnonzero(linked.any(axis=1))
+    if len(some):
+        linked[np.ix_(some, some)] &= ~met_before([items[i] for i in some], group)
+
+
+def link_within(rows: DataFrame, items: DataFrame, compare: Compare, block: int = BLOCK, *, met_before: MetBefore | None = None) -> DataFrame:
     """Compare the (id, item) rows of ``items`` that (group, id, weight) rows bring together.
 
     The items themselves, which are large, only travel where a group has two.
+    Where two items can share several groups, ``met_before(items, group)``
+    tells which of them share an earlier one, so that a link counts once.
 
     Returns (id, n_links, label) rows, one per linked item and pair of blocks:
     the sum of ``n_links`` over an item's rows is the weight of the items it
@@ -76,7 +90,7 @@ def link_within(rows: DataFrame, items: DataFrame, compare: Compare, block: int
             counts, labels = np.zeros(len(ids), np.int64), ids.copy()
             for a, b in zip(starts, np.append(starts[1:], len(ids)), strict=True):
                 if b - a > 1:
-                    counts[a:b], labels[a:b] = _links(ids[a:b], weights[a:b], items[a:b], side[a:b], compare)
+                    counts[a:b], labels[a:b] = _links(ids[a:b], weights[a:b], items[a:b], side[a:b], int(group[a]), compare, met_before)
             found = counts > 0
             yield pa.RecordBatch.from_arrays([pa.array(x[found], pa.int64()) for x in (ids, counts, labels)], ["id", "n_links", "label"])
 
