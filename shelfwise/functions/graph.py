@@ -11,8 +11,9 @@ Vassilvitskii, "Connected Components in MapReduce and Beyond", 2014):
 Neither step changes which nodes are connected or adds edges, and
 O(log^2 n) rounds turn every component into a star around its smallest node,
 whatever the order of the ids.  The loop runs until that holds.  A node's
-minimum is an aggregate combined before the shuffle and joined back, so a
-giant component never has to fit in one task.
+minimum is an aggregate combined before the shuffle and joined back, by
+broadcast for the few nodes that hold many edges, so neither a giant component
+nor all edges of a hub ever have to fit in one task.
 """
 
 from __future__ import annotations
@@ -23,15 +24,31 @@ from pyspark.sql import functions as F
 from shelfwise.session import cut_lineage, discard
 
 
+#: A node with more than one edge in so many is a hub; there are fewer hubs than this.
+HUB_SHARE = 1000
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("hi").agg(F.min("lo").alias("root"), F.count(F.lit(1)).alias("degree"))
+
+
+def _with_root(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Each edge with the smallest neighbour of its ``hi`` end; edges of hubs stay where they are."""
+    total = least.agg(F.sum("degree").alias("total"))
+    hubs = F.broadcast(least.join(F.broadcast(total), F.col("degree") * HUB_SHARE > F.col("total")).select("hi", "root"))
+    others = edges.join(hubs, "hi", "left_anti").join(least.select("hi", "root"), "hi")
+    return edges.join(hubs, "hi").unionByName(others)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-    least = both.groupBy("hi").agg(F.least(F.col("hi"), F.min("lo")).alias("root"))
-    return both.join(least, "hi").where(F.col("lo") > F.col("hi")).select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+    moved = _with_root(both, _least_neighbours(both)).where(F.col("lo") > F.col("hi"))
+    return moved.select(F.col("lo").alias("hi"), F.least("hi", "root").alias("lo"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("hi").agg(F.min("lo").alias("root"))
-    moved = edges.join(least, "hi").where(F.col("lo") != F.col("root")).select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+    least = _least_neighbours(edges)
+    moved = _with_root(edges, least).where(F.col("lo") != F.col("root")).select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
     return moved.unionByName(least.select("hi", F.col("root").alias("lo"))).distinct()
 
 
@@ -58,7 +75,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     stars = given.where("hi != lo")
     stored = None
     while not _all_stars(stars):
-        stars = stored = cut_lineage(_small_star(_large_star(stars)), replaces=stored)
+        wide = cut_lineage(_large_star(stars), replaces=stored)
+        stars = stored = cut_lineage(_small_star(wide), replaces=wide)
     leaves = stars.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centres = stars.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     alone = given.where("hi = lo").select(F.col("hi").alias("node"), F.col("hi").alias("component"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions import graph
 from shelfwise.functions.graph import connected_components
 from shelfwise.functions.pairs import pair_counts
 from shelfwise.functions.ranks import exact_quantiles, with_positions, with_ranks
@@ -148,3 +149,12 @@ def test_shuffled_chain_is_one_component(spark):
 def test_self_links_and_null_ends(spark):
     df = spark.createDataFrame([(5, 5), (7, 6), (7, 7), (None, 3), (4, None)], "src int, dst int")
     assert {r.node: r.component for r in connected_components(df).collect()} == {5: 5, 7: 6, 6: 6}
+
+
+def test_components_with_few_hubs_among_many_nodes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HUB_SHARE", 6)
+    star = [(500, i) for i in range(600, 700)] + [(499, 650)]
+    chain = [(i, i + 1) for i in range(1000, 1030)]
+    df = spark.createDataFrame(star + chain + star[:5], "src long, dst long")
+    want = {n: 499 for n in (499, 500, *range(600, 700))} | {n: 1000 for n in range(1000, 1031)}
+    assert {r.node: r.component for r in connected_components(df).collect()} == want
