@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents, each stored before the next begins and deleted after it."""
+    """All stages over the folder's documents, each stored before the next begins and deleted once that is stored."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES[:-1]:
         docs = cut_lineage(stage(spark, docs, folder), replaces=docs)
