@@ -30,7 +30,8 @@ from sentencepiece import SentencePieceProcessor
 from shelfwise.llm.arrays import text_bytes
 
 #: Bytes of text whose words are solved together; a longer text is taken alone.
-TOGETHER = 4_000_000
+#: The search needs up to two hundred times as much memory, in every task at once.
+TOGETHER = 1_000_000
 #: Words of more bytes than this are solved one by one.
 LONG_WORD = 1_000
 #: Score of a character without a piece, which is written as its bytes.
@@ -267,6 +268,20 @@ def load_pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def encode_batches(pieces: Pieces, batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
+    """Encode the texts of each batch, at most ``TOGETHER`` bytes at a time."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            done = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, done + TOGETHER, side="right")))
+            part = batch.slice(start, end - start)
+            ids, score, others = pieces.encode(part["text"], number)
+            yield pa.RecordBatch.from_arrays([part["id"], ids, score, pa.array(others, _OTHERS)], ["id", "ids", "score", "others"])
+            start = end
+
+
 def encode_pieces(docs: DataFrame, model_file: str, number: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``number`` best segmentations of every whole text.
 
@@ -281,17 +296,7 @@ def encode_pieces(docs: DataFrame, model_file: str, number: int = 3, id_col: str
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load_pieces(model.value)
-        for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            start = 0
-            while start < batch.num_rows:
-                done = sizes[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(sizes, done + TOGETHER, side="right")))
-                part = batch.slice(start, end - start)
-                ids, score, others = pieces.encode(part["text"], number)
-                yield pa.RecordBatch.from_arrays([part["id"], ids, score, pa.array(others, _OTHERS)], ["id", "ids", "score", "others"])
-                start = end
+        return encode_batches(load_pieces(model.value), batches, number)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(encode, ENCODED).withColumnRenamed("id", id_col)

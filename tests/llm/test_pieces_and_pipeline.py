@@ -1,6 +1,7 @@
 """Piece lattices against all segmentations by hand, exact round trips, and the whole pipeline."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm.jobs import tokenizer_file
-from shelfwise.llm.piece_lattice import BYTES_SCORE, Pieces, decode_pieces, encode_pieces
+from shelfwise.llm.piece_lattice import BYTES_SCORE, Pieces, decode_pieces, encode_batches, encode_pieces
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,20 @@ def test_texts_come_back_whole(spark, model):
         assert ids != r.ids and pieces.decode(ids) == pieces.decode(r.ids)
 
 
+def test_memory_does_not_grow_with_the_batch(model):
+    with open(model, "rb") as file:
+        pieces = Pieces(file.read())
+    rng = random.Random(4)  # made-up words, nearly all different
+    texts = [" ".join("".join(rng.choices("aehinorst", k=7)) for _ in range(12_500)) for _ in range(40)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(40)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in encode_batches(pieces, iter([batch]), 1)) == 40
+        assert tracemalloc.get_traced_memory()[1] < 250e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_pipeline_stages_keep_columns_and_shrink(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
