@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,15 @@ BANDS, ROWS = 25, 4
 
 
 def approx_distinct_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per SKU (relative error about ``rsd``)."""
+    """HyperLogLog estimate of distinct buyers per SKU (relative error about ``rsd``).
+
+    A sketch takes a few bytes for a SKU with few buyers and grows with them,
+    so a large catalogue of slow sellers stays small.
+    """
     rows = purchases.where(F.col("customer_id").isNotNull() & F.col("sku").isNotNull())
-    return rows.groupBy("sku").agg(
-        F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1)).cast("bigint").alias("buyers_estimate")
-    )
+    lg_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))  # the error is 1.04 / sqrt(2 ** lg_k)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("customer_id").cast("string"), lg_k))
+    return rows.groupBy("sku").agg(F.greatest(estimate, F.lit(1)).cast("bigint").alias("buyers_estimate"))
 
 
 def approx_launch_benchmarks(window_sales: DataFrame, params: Params, accuracy: int = 10_000) -> DataFrame:

@@ -81,3 +81,11 @@ def test_forecast_follows_trend_and_level(spark):
     # Held-out truth of the rising series: weeks 27 and 28 sell 54 and 56 units.
     assert got["rising"].forecast_units == pytest.approx(110.0)
     assert got["rising"].pace_units < got["rising"].forecast_units
+
+
+def test_few_buyers_are_estimated_exactly(spark):
+    from shelfwise.operators.approx import approx_distinct_buyers
+
+    # Made-up buyers: 40 of each of 300 SKUs.
+    rows = spark.range(12_000).selectExpr("concat('b', id) AS customer_id", "concat('s', id % 300) AS sku")
+    assert {r.buyers_estimate for r in approx_distinct_buyers(rows).collect()} == {40}
