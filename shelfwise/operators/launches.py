@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import empty_skus, fmt_2, ts_lit, whole_days
@@ -41,30 +41,44 @@ def launch_window_history(sales: DataFrame, products: DataFrame, params: Params)
 
 
 def _window_sales(sales: DataFrame, products: DataFrame, params: Params) -> DataFrame:
-    """Sales are pre-aggregated per SKU and launch age in days before the
-    windows are applied, so a hot SKU is combined map-side and the window
-    expansion multiplies only the (SKU, age) rows.
+    """Sales meet launches by SKU and week, each launch being listed once for
+    every week that its windows touch.  The lines of a hot SKU are so spread
+    over many tasks, and since the launches are hashed, no task sorts or holds
+    lines.  What a task has summed per SKU is all that is shuffled afterwards.
     """
-    longest = max(params.launch_windows)
+    windows = sorted(params.launch_windows)
     launches = products.where(F.col("launch_date") <= ts_lit(params.as_of)).select("sku", "launch_date")
-    by_age = (
+    last = F.col("launch_date") + F.make_dt_interval(F.lit(windows[-1] + 1))
+    weeks = F.explode(F.sequence(_week(F.col("launch_date")), _week(last))).alias("week")
+    age = F.col("age")
+    sums = [
+        F.struct(
+            F.lit(w).cast("int").alias("window"),
+            F.sum(F.when(age <= w, F.col("revenue"))).cast(MONEY).alias("revenue"),
+            F.sum(F.when(age <= w, F.col("units"))).cast("bigint").alias("units"),
+            F.count_if(age <= w).alias("lines"),
+        )
+        for w in windows
+    ]
+    return (
         sales.where(F.col("sku").isNotNull())
-        .join(launches, "sku")
+        .select("sku", "date", "revenue", "units", _week(F.col("date")).alias("week"))
+        .join(launches.select("*", weeks).hint("shuffle_hash"), ["sku", "week"])
         .withColumn("age", whole_days(F.col("date"), F.col("launch_date")))
-        .where((F.col("age") >= 0) & (F.col("age") <= longest))
-        .groupBy("sku", "age")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-    )
-    windows = F.explode(F.array(*[F.lit(w) for w in sorted(params.launch_windows)])).alias("window")
-    return (
-        by_age.select("*", windows)
-        .where(F.col("age") <= F.col("window"))
-        .groupBy("sku", "window")
-        .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("units").cast("bigint").alias("units"))
-        .withColumn("window", F.col("window").cast("int"))
+        .where(age.between(0, windows[-1]))
+        .groupBy("sku")
+        .agg(F.array(*sums).alias("sums"))
+        .select("sku", F.inline("sums"))
+        .where(F.col("lines") > 0)
+        .drop("lines")
     )
 
 
+def _week(time: Column) -> Column:
+    """Number of the seven-day block that ``time`` lies in."""
+    return F.floor(F.unix_date(time.cast("date")) / 7)
+
+
 def launch_benchmarks(window_sales: DataFrame, params: Params) -> DataFrame:
     """Per window: exact 50th, 75th and 90th percentiles of launch revenue and units.
 

@@ -1,10 +1,16 @@
 """Plan shape: no Cartesian or nested-loop joins, no Python UDFs, filters reach the scans."""
 
+from datetime import datetime, timedelta
+from decimal import Decimal as D
+
 import pytest
 
 from shelfwise import jobs
+from shelfwise.operators.launches import launch_window_history
+from shelfwise.params import Params
 from shelfwise.plans.analysis import analyze
 from shelfwise.plans.sweep import threshold_sweep
+from shelfwise.schemas import PRODUCTS, SALES
 from shelfwise.sources import flat
 
 CHECKED = [
@@ -51,6 +57,24 @@ def test_period_filter_and_pruning_reach_the_scan(analysis, capsys):
     assert "ReadSchema: struct<sku:string,date:timestamp_ntz,units:bigint>" in narrow
 
 
+def test_lines_of_a_hot_launch_are_never_sorted(spark, capsys):
+    launch = datetime(2023, 6, 7, 12)
+    # One line an hour from the day before the launch until after its longest window.
+    times = [launch + timedelta(hours=h) for h in range(-24, 24 * 95)]
+    sales = spark.createDataFrame([("hot", t, D(1), 2, D(0), D(0), D(0)) for t in times], SALES)
+    products = spark.createDataFrame([("hot", None, None, launch, None), ("unsold", None, None, launch, None)], PRODUCTS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a catalogue too large to broadcast
+    try:
+        got = launch_window_history(sales, products, Params(datetime(2024, 4, 1)))
+        text = plan_text(got, capsys)
+        rows = {tuple(r) for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+    assert rows == {("hot", w, D(24 * (w + 1)), 48 * (w + 1)) for w in (30, 60, 90)}
+
+
 def test_sweep_holds_the_default_run(spark, data_root):
     params = jobs.run_params(spark)
     inputs = flat.period_scan(spark, f"{data_root}/sf0.001", params)
