@@ -52,7 +52,8 @@ def launch_outlook(sales: DataFrame, products: DataFrame, params: Params) -> Dat
         .otherwise("forecast")
     )
     sold = launch_window_history(sales, year, params.with_(launch_windows=(HALF, MONTH, QUARTER)))
-    windows = sold.groupBy("sku").pivot("window", [HALF, MONTH, QUARTER]).agg(F.first("revenue"))
+    known = [F.max(F.when(F.col("window") == days, F.col("revenue"))).alias(f"{days}") for days in (HALF, MONTH, QUARTER)]
+    windows = sold.groupBy("sku").agg(*known)
     revenue = {days: money_or_zero(F.col(f"`{days}`")) for days in (HALF, MONTH, QUARTER)}
     rows = cut_lineage(
         year.join(windows, "sku", "left").select(

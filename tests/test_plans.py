@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from shelfwise import jobs
+from shelfwise.operators import outlook
 from shelfwise.operators.launches import launch_window_history
 from shelfwise.params import Params
 from shelfwise.plans.analysis import analyze
@@ -75,6 +76,18 @@ def test_lines_of_a_hot_launch_are_never_sorted(spark, capsys):
     assert rows == {("hot", w, D(24 * (w + 1)), 48 * (w + 1)) for w in (30, 60, 90)}
 
 
+def test_outlook_streams_lines_past_its_launches(spark, capsys, monkeypatch):
+    launch = datetime(2023, 11, 1)
+    sales = spark.createDataFrame([("hot", launch + timedelta(days=d), D(1), 1, D(0), D(0), D(0)) for d in range(95)], SALES)
+    products = spark.createDataFrame([("hot", None, None, launch, None)], PRODUCTS)
+    stored = []
+    monkeypatch.setattr(outlook, "cut_lineage", lambda df: stored.append(df) or df)
+    row = outlook.launch_outlook(sales, products, Params(datetime(2024, 4, 1))).first()
+    text = plan_text(stored[0], capsys)
+    assert "ShuffledHashJoin" in text
+    assert (row.role, row.revenue_30, row.revenue_90) == ("test", D(31), D(91))
+
+
 def test_sweep_holds_the_default_run(spark, data_root):
     params = jobs.run_params(spark)
     inputs = flat.period_scan(spark, f"{data_root}/sf0.001", params)
